@@ -231,13 +231,14 @@ loans AS (
 """
 
 
-def with_clean_tables(select_sql: str) -> str:
+def with_clean_tables(select_sql: str, recursive: bool = False) -> str:
     """A full reference query: the cleaning CTEs followed by ``select_sql``.
 
     ``select_sql`` may start with further CTEs (``name AS (...), ...``) before its
     final SELECT, written after a leading comma.
     """
-    return "WITH " + CLEAN_TABLES_SQL.strip() + "\n" + select_sql.strip()
+    head = "WITH RECURSIVE " if recursive else "WITH "
+    return head + CLEAN_TABLES_SQL.strip() + "\n" + select_sql.strip()
 
 
 def sql_title(expr: str) -> str:
