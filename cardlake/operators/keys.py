@@ -1,10 +1,15 @@
 """Resolving feed rows to one row per key, with conflicting keys set aside.
 
 Feeds re-send records: exact repeats, and corrections carrying a later
-timestamp. Both resolutions below run as a single hash aggregation on the key,
-whose partial (map-side) step already collapses repeats before the shuffle, so
-a hot key never gathers its rows in one task: only one candidate row per key and
-partition crosses the network.
+timestamp. Both resolutions run as one aggregation on the key over rows that
+are first hash-partitioned by that key: one shuffle that moves each row once.
+
+A map-side (partial) aggregate is deliberately not used by default. Keys here
+are record ids that repeat only by re-delivery, so combining before the shuffle
+removes almost nothing, while the partial result (the smallest and largest
+version of every key) would double the shuffled bytes. For a feed where one key
+can arrive a very large number of times, pass ``combine=True`` to collapse its
+copies map-side instead.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ def _row(df: DataFrame, columns: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in columns])
 
 
-def resolve_identical(df: DataFrame, key: str) -> DataFrame:
+def resolve_identical(df: DataFrame, key: str, combine: bool = False) -> DataFrame:
     """One row per key whose delivered rows are all identical.
 
     Returns the key's row (all input columns) plus a boolean ``_conflict`` that is
@@ -27,12 +32,13 @@ def resolve_identical(df: DataFrame, key: str) -> DataFrame:
     smallest version and must not be trusted.
     """
     cols = df.columns
-    agg = df.groupBy(key).agg(F.min(_row(df, cols)).alias("_lo"), F.max(_row(df, cols)).alias("_hi"))
+    rows = df if combine else df.repartition(key)
+    agg = rows.groupBy(key).agg(F.min(_row(df, cols)).alias("_lo"), F.max(_row(df, cols)).alias("_hi"))
     return agg.select(*[F.col("_lo")[c].alias(c) for c in cols],
                       (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias(CONFLICT))
 
 
-def resolve_latest(df: DataFrame, key: str, ordering: Column) -> DataFrame:
+def resolve_latest(df: DataFrame, key: str, ordering: Column, combine: bool = False) -> DataFrame:
     """One row per key: the row with the greatest ``ordering`` value (a timestamp).
 
     Rows whose ordering is NULL rank below any non-NULL one. Exact repeats count
@@ -46,7 +52,8 @@ def resolve_latest(df: DataFrame, key: str, ordering: Column) -> DataFrame:
     has = ordering.isNotNull().cast("int")
     micros = F.coalesce(F.unix_micros(ordering), F.lit(0))
     row = _row(df, cols)
-    agg = df.groupBy(key).agg(
+    rows = df if combine else df.repartition(key)
+    agg = rows.groupBy(key).agg(
         F.max(F.struct(has.alias("h"), micros.alias("t"), row.alias("r"))).alias("_hi"),
         F.min(F.struct((-has).alias("h"), (-micros).alias("t"), row.alias("r"))).alias("_lo"),
     )
