@@ -1,14 +1,22 @@
 """Column expressions. Every function takes and returns ``Column`` objects and stays
 inside Spark's generated code: no Python runs per row."""
 
-from cardlake.functions.text import (  # noqa
-    capitalize_first, fold_case, street_address, format_phone7, format_phone10, default_zip,
-    digits_to_int, make_timeid, parse_timestamp, format_timeid, timeid_to_date, month_key,
-    title_case, mask_ssn, full_name, locality_line, demographic_label, zero_pad, canonical_type,
-    norm_text, is_blank,
+from cardlake.functions.money import money_sum, money_sum_or_zero
+from cardlake.functions.text import (
+    canonical_type, capitalize_first, default_zip, demographic_label, digits_to_int, fold_case, format_phone7,
+    format_phone10, format_timeid, full_name, is_blank, locality_line, make_timeid, mask_ssn, month_key,
+    norm_text, parse_timestamp, street_address, timeid_to_date, title_case, zero_pad,
 )
-from cardlake.functions.money import money_sum  # noqa
-from cardlake.functions.validation import (  # noqa
-    normalize_street, normalize_state, validate_zip, validate_phone, validate_email, normalize_city,
-    US_STATES,
+from cardlake.functions.validation import (
+    US_STATES, normalize_city, normalize_state, normalize_street, validate_email, validate_phone, validate_zip,
 )
+
+__all__ = [
+    "money_sum", "money_sum_or_zero",
+    "canonical_type", "capitalize_first", "default_zip", "demographic_label", "digits_to_int", "fold_case",
+    "format_phone7", "format_phone10", "format_timeid", "full_name", "is_blank", "locality_line", "make_timeid",
+    "mask_ssn", "month_key", "norm_text", "parse_timestamp", "street_address", "timeid_to_date", "title_case",
+    "zero_pad",
+    "US_STATES", "normalize_city", "normalize_state", "normalize_street", "validate_email", "validate_phone",
+    "validate_zip",
+]

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from cardlake.functions import text as T
 from cardlake.functions.money import CENTS
 from cardlake.plans.loading import ACCEPTED, QUARANTINED, load_transaction_slice, transaction_table_view
-from cardlake.plans.warehouse import transaction_columns
+from cardlake.plans.warehouse import sql_money, transaction_columns, with_clean_tables
 from cardlake.schemas import CARD_TXN_FEED
 from cardlake.sources import storage
 
@@ -140,8 +140,6 @@ def table_after_stream(spark: SparkSession, table_root: str) -> DataFrame:
 
 # -- reference SQL (DuckDB): the result once the whole feed has streamed in ------
 
-from cardlake.plans.warehouse import sql_money, with_clean_tables  # noqa: E402
-
 SPEND_BY_TYPE_MONTH_SQL = with_clean_tables(f"""
 SELECT substr(timeid, 1, 6) AS month_key, transaction_type, count(*)::BIGINT AS n,
        coalesce({sql_money('transaction_value')}, 0) AS total_value
