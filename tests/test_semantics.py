@@ -38,6 +38,7 @@ def test_null_demographic_left_out(spark):
 
 
 def test_latest_valid_value_wins_and_unknown_ssn_adds_nothing(spark):
+    # A customer made up for the test.
     customers = spark.createDataFrame(
         [(7, "A", None, "B", "4000", "1 ,Main", "x city", "NY", "united states", 10001, "555-0000", "a@b.org", None)],
         "ssn long, first_name string, middle_name string, last_name string, credit_card_no string, "
@@ -83,6 +84,7 @@ def test_conflicting_ids_and_tied_latest_rows_are_set_aside(spark):
 
 
 def test_customer_names_and_zip(spark):
+    # A card holder made up for the test.
     raw = spark.createDataFrame(
         [(7, "mary ann", "RAY", "mcDonald", "4000", "12", "Main Street", "c", "ny", "US", "02108", 5550123, "e",
           "2018-04-10T22:30:00.000-04:00")],
