@@ -86,6 +86,13 @@ def month_key(c) -> Column:
     return F.substring(_c(c), 1, 6)
 
 
+def timeid_parts(c) -> list:
+    """year (characters 1-4), month (5-6) and month_key (all but the last two) of a timeid."""
+    s = _c(c)
+    return [F.substring(s, 1, 4).alias("year"), F.substring(s, 5, 2).alias("month"),
+            F.substring(s, F.lit(1), F.length(s) - 2).alias("month_key")]
+
+
 def title_case(c) -> Column:
     """Each run of letters gets its first letter upper case, the rest lower case.
 

@@ -144,3 +144,8 @@ def test_run_sql_binds_parameters(spark):
     df = spark.createDataFrame([("Gas", 1.0), ("Bills", 2.0)], "t string, v double")
     out = run_sql(spark, "SELECT sum(v) AS s FROM {tx} WHERE t = :kind", {"tx": df}, {"kind": "Gas"})
     assert out.first().s == 1.0
+
+
+def test_timeid_parts(spark):
+    df = spark.createDataFrame([("20180804",)], "timeid string")
+    assert tuple(df.select(*T.timeid_parts("timeid")).first()) == ("2018", "08", "201808")
