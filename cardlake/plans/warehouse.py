@@ -165,6 +165,39 @@ class Warehouse:
         return self.feed("lookup_requests")
 
 
+class LoadedWarehouse(Warehouse):
+    """The tables as written by ``plans.loading.load_warehouse`` under ``warehouse_dir``.
+
+    Operators given these tables read pruned Parquet: the transaction table keeps
+    its ``month_key`` folders, so month filters read one folder, and scans read
+    only the columns a query uses. The raw feeds stay reachable through
+    ``feed_dir`` for jobs that need them (edits, requests).
+    """
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str, feed_dir: str):
+        super().__init__(spark, feed_dir)
+        self.warehouse_dir = warehouse_dir.rstrip("/")
+
+    @cached_property
+    def branches(self) -> DataFrame:
+        from cardlake.schemas import BRANCH
+        return self.spark.read.schema(BRANCH).parquet(f"{self.warehouse_dir}/branch")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        from cardlake.schemas import CUSTOMER
+        return self.spark.read.schema(CUSTOMER).parquet(f"{self.warehouse_dir}/customer")
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        from cardlake.sources.sinks import read_transaction_table
+        return read_transaction_table(self.spark, f"{self.warehouse_dir}/transaction")
+
+    @cached_property
+    def loans(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.warehouse_dir}/loan")
+
+
 # -- the same tables in DuckDB SQL, for the reference queries in tests ---------
 
 # Common table expressions that rebuild the cleaned tables from the feeds; each

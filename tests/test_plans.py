@@ -59,3 +59,18 @@ def test_top_k_has_no_global_sort(spark, small_feeds):
     plan = executed_plan(dashboard.run_top_branches_by_type(spark, small_feeds))
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
+
+
+def test_queries_over_the_loaded_warehouse_agree(spark, small_feeds, tmp_path):
+    from cardlake.plans.loading import load_warehouse
+    from cardlake.plans.warehouse import LoadedWarehouse
+    out = str(tmp_path / "wh")
+    load_warehouse(spark, small_feeds, out)
+    loaded, derived = LoadedWarehouse(spark, out, small_feeds), Warehouse(spark, small_feeds)
+    for w in (loaded, derived):
+        w.result = sorted(map(tuple, console.monthly_bill(w.transactions, w.customers, 2018, 8).collect()), key=str)
+    assert loaded.result == derived.result and loaded.result
+    plan = console.monthly_bill(loaded.transactions, loaded.customers, 2018, 8)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month_key" in plan
+    assert spark.read.parquet(out + "/quality_report").count() == 5
