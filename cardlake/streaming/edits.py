@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from cardlake.operators.joins import checked_broadcast
 from cardlake.plans.edits import FIELDS, apply_changes, change_state, merge_change_states, rejected_edits
 from cardlake.schemas import CARDHOLDER_EDITS
 from cardlake.sources import storage
@@ -21,19 +22,28 @@ def apply_edit_batch(spark: SparkSession, customers_path: str, root: str, batch:
 
     The state (winning value and change_id per SSN and field) is the only thing
     carried between batches; a later request always wins over an earlier one,
-    whatever order they arrive in, and a repeated edit changes nothing.
+    whatever order they arrive in, and a repeated edit changes nothing. Only the
+    SSNs the batch names are merged and re-applied; all other state and
+    customer rows are copied forward by a map-side anti join.
     """
     if batch_id in storage.committed_versions(spark, root):
         return
     customers = spark.read.parquet(customers_path)
     done = [v for v in storage.committed_versions(spark, root) if v < batch_id]
-    previous = (spark.read.schema(STATE).parquet(f"{root}/v={done[-1]}/state") if done
-                else spark.createDataFrame([], STATE))
-    state = merge_change_states(previous, change_state(batch))
-    state.write.mode("overwrite").parquet(f"{root}/v={batch_id}/state")
+    if done:
+        previous = spark.read.schema(STATE).parquet(f"{root}/v={done[-1]}/state")
+        snapshot = spark.read.schema(customers.schema).parquet(f"{root}/v={done[-1]}/customer")
+    else:
+        previous, snapshot = spark.createDataFrame([], STATE), customers
+    keys = checked_broadcast(batch.select("ssn").distinct(), 5_000_000)
+    merged = merge_change_states(previous.join(keys, "ssn", "left_semi"), change_state(batch))
+    previous.join(keys, "ssn", "left_anti").unionByName(merged) \
+        .write.mode("overwrite").parquet(f"{root}/v={batch_id}/state")
     rejected_edits(batch, customers).write.mode("overwrite").parquet(f"{root}/v={batch_id}/rejected")
-    stored = spark.read.schema(STATE).parquet(f"{root}/v={batch_id}/state")
-    apply_changes(customers, stored).write.mode("overwrite").parquet(f"{root}/v={batch_id}/customer")
+    changed = spark.read.schema(STATE).parquet(f"{root}/v={batch_id}/state").join(keys, "ssn", "left_semi")
+    updated = apply_changes(customers.join(keys, "ssn", "left_semi"), changed)
+    snapshot.join(keys, "ssn", "left_anti").unionByName(updated) \
+        .write.mode("overwrite").parquet(f"{root}/v={batch_id}/customer")
     storage.commit(spark, root, batch_id)
 
 
