@@ -9,7 +9,9 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 
 from cardlake.functions import text as T
 from cardlake.functions.money import CENTS
-from cardlake.plans.loading import ACCEPTED, QUARANTINED, load_transaction_slice, transaction_table_view
+from cardlake.plans.loading import (
+    ACCEPTED, ID_BLOCK, QUARANTINED, load_transaction_slice, transaction_table_view,
+)
 from cardlake.plans.warehouse import sql_money, transaction_columns, with_clean_tables
 from cardlake.schemas import CARD_TXN_FEED
 from cardlake.sources import storage
@@ -59,8 +61,10 @@ def update_spend_by_type_month(spark: SparkSession, table_root: str, result_root
     """Fold one committed slice's changes into the per-(month, type) result.
 
     The change is +rows accepted in the slice and -rows accepted earlier whose id
-    the slice quarantined for the first time. The result is small, so each
-    version is written whole from the previous one; decimal sums keep it exact.
+    the slice quarantined for the first time; accepted rows are stored by id
+    block, so finding those earlier rows reads only the blocks of the newly
+    quarantined ids. The result is small, so each version is written whole from
+    the previous one; decimal sums keep it exact.
     """
     if slice_id in storage.committed_versions(spark, result_root):
         return
@@ -69,7 +73,9 @@ def update_spend_by_type_month(spark: SparkSession, table_root: str, result_root
     done = [v for v in storage.committed_versions(spark, table_root) if v < slice_id]
     new_q = quarantine.where(F.col("slice_id") == slice_id).select("TRANSACTION_ID").distinct()
     old_q = quarantine.where(F.col("slice_id").isin(*done) if done else F.lit(False)).select("TRANSACTION_ID")
+    new_blocks = F.broadcast(new_q.select(F.floor(F.col("TRANSACTION_ID") / ID_BLOCK).alias("id_block")).distinct())
     removed = (accepted.where(F.col("slice_id").isin(*done) if done else F.lit(False))
+               .join(new_blocks, "id_block", "left_semi")
                .join(new_q, "TRANSACTION_ID", "left_semi").join(old_q, "TRANSACTION_ID", "left_anti"))
     added = accepted.where(F.col("slice_id") == slice_id)
     prior = [v for v in storage.committed_versions(spark, result_root) if v < slice_id]
