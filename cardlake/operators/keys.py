@@ -24,18 +24,26 @@ def _row(df: DataFrame, columns: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in columns])
 
 
-def resolve_identical(df: DataFrame, key: str, combine: bool = False) -> DataFrame:
+DELIVERIES = "_deliveries"
+
+
+def resolve_identical(df: DataFrame, key: str, combine: bool = False, with_counts: bool = False) -> DataFrame:
     """One row per key whose delivered rows are all identical.
 
     Returns the key's row (all input columns) plus a boolean ``_conflict`` that is
     true when the key arrived with differing contents; such rows carry the
-    smallest version and must not be trusted.
+    smallest version and must not be trusted. With ``with_counts`` the number of
+    delivered rows per key (repeats included) is added as ``_deliveries``.
     """
     cols = df.columns
     rows = df if combine else df.repartition(key)
-    agg = rows.groupBy(key).agg(F.min(_row(df, cols)).alias("_lo"), F.max(_row(df, cols)).alias("_hi"))
+    aggs = [F.min(_row(df, cols)).alias("_lo"), F.max(_row(df, cols)).alias("_hi")]
+    if with_counts:
+        aggs.append(F.count(F.lit(1)).alias(DELIVERIES))
+    agg = rows.groupBy(key).agg(*aggs)
+    extra = [DELIVERIES] if with_counts else []
     return agg.select(*[F.col("_lo")[c].alias(c) for c in cols],
-                      (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias(CONFLICT))
+                      (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias(CONFLICT), *extra)
 
 
 def resolve_latest(df: DataFrame, key: str, ordering: Column, combine: bool = False) -> DataFrame:
