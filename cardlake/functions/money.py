@@ -3,6 +3,10 @@
 Summing doubles makes the low digits depend on the order rows reach the
 aggregate, so totals would change with partitioning. Each value is rounded to
 cents as a DECIMAL(18,2), summed exactly, and the total returned as a double.
+
+A value that has no amount in cents (NaN, infinity, or beyond 10^16 dollars)
+counts as missing, like NULL, instead of failing the whole job under ANSI
+casting rules.
 """
 
 from pyspark.sql import Column
@@ -11,10 +15,15 @@ from pyspark.sql import functions as F
 CENTS = "decimal(18,2)"
 
 
+def cents(c) -> Column:
+    """The value rounded to cents as DECIMAL(18,2); NULL when it has no such value."""
+    col = F.col(c) if isinstance(c, str) else c
+    return col.try_cast(CENTS)
+
+
 def money_sum(c) -> Column:
     """Sum of non-NULL values rounded to cents, NULL when every value is NULL."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(CENTS)).cast("double")
+    return F.sum(cents(c)).cast("double")
 
 
 def money_sum_or_zero(c) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions import text as T
-from cardlake.functions.money import CENTS
+from cardlake.functions.money import cents
 from cardlake.plans.analytics import customer_spend_profile
 from cardlake.plans.warehouse import Warehouse
 from cardlake.schemas import KNOWN_TYPES
@@ -182,7 +182,7 @@ def monthly_spend_forecast(tx: DataFrame, horizon: int = 3) -> DataFrame:
                .withColumn("_month", F.try_to_date(F.concat(T.month_key("timeid"), F.lit("01")), "yyyyMMdd"))
                .where(F.col("_month").isNotNull())
                .groupBy("transaction_type", "_month")
-               .agg(F.coalesce(F.sum(F.col("transaction_value").cast(CENTS)).cast("double"), F.lit(0.0)).alias("y")))
+               .agg(F.coalesce(F.sum(cents("transaction_value")).cast("double"), F.lit(0.0)).alias("y")))
     indexed = monthly.withColumn("x", F.months_between("_month", F.lit("2000-01-01").cast("date")).cast("double"))
     fit = indexed.groupBy("transaction_type").agg(
         F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),

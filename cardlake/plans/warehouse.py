@@ -287,4 +287,4 @@ def sql_norm(expr: str) -> str:
 
 def sql_money(expr: str) -> str:
     """DuckDB exact money sum returned as a double."""
-    return f"CAST(sum(CAST({expr} AS DECIMAL(18,2))) AS DOUBLE)"
+    return f"CAST(sum(TRY_CAST({expr} AS DECIMAL(18,2))) AS DOUBLE)"

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from cardlake.functions import text as T
-from cardlake.functions.money import CENTS
+from cardlake.functions.money import cents
 from cardlake.plans.loading import (
     ACCEPTED, ID_BLOCK, QUARANTINED, load_transaction_slice, transaction_table_view,
 )
@@ -53,7 +53,7 @@ def _month_type_delta(rows: DataFrame, sign: int) -> DataFrame:
     return (clean.where(F.col("timeid").isNotNull() & F.col("transaction_type").isNotNull())
             .groupBy(T.month_key("timeid").alias("month_key"), "transaction_type")
             .agg((F.lit(sign) * F.count(F.lit(1))).cast("bigint").alias("n"),
-                 (F.lit(sign) * F.coalesce(F.sum(F.col("transaction_value").cast(CENTS)), F.lit(0)))
+                 (F.lit(sign) * F.coalesce(F.sum(cents("transaction_value")), F.lit(0)))
                  .cast("decimal(28,2)").alias("_total")))
 
 
@@ -131,7 +131,7 @@ def stream_branch_daily_totals(spark: SparkSession, source_dir: str, out_dir: st
              .dropDuplicatesWithinWatermark([f.name for f in CARD_TXN_FEED.fields]))
     totals = (timed.groupBy(F.col("BRANCH_CODE").alias("branch_code"), F.window("event_time", "1 day"))
               .agg(F.count(F.lit(1)).alias("n"),
-                   F.coalesce(F.sum(F.col("TRANSACTION_VALUE").cast(CENTS)), F.lit(0)).cast("double")
+                   F.coalesce(F.sum(cents("TRANSACTION_VALUE")), F.lit(0)).cast("double")
                    .alias("total_value")))
     out = totals.select("branch_code", F.to_date(F.col("window.start")).alias("day"), "n", "total_value")
     writer = (out.writeStream.outputMode("append").format("parquet")

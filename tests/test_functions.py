@@ -149,3 +149,9 @@ def test_run_sql_binds_parameters(spark):
 def test_timeid_parts(spark):
     df = spark.createDataFrame([("20180804",)], "timeid string")
     assert tuple(df.select(*T.timeid_parts("timeid")).first()) == ("2018", "08", "201808")
+
+
+def test_money_sum_treats_values_without_cents_as_missing(spark):
+    from cardlake.functions.money import money_sum
+    df = spark.createDataFrame([(1.005,), (float("nan"),), (2.0,), (None,), (1e300,)], "v double")
+    assert df.agg(money_sum("v")).first()[0] == 3.01
