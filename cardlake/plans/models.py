@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import text as T
 from cardlake.functions.money import cents
+from cardlake.operators.joins import lookup_join
 from cardlake.plans.analytics import customer_spend_profile
 from cardlake.plans.warehouse import Warehouse
 from cardlake.schemas import KNOWN_TYPES
@@ -134,6 +135,9 @@ def transaction_anomaly_scores(tx: DataFrame, customers: DataFrame, threshold: f
 
     Statistics are aggregated per key (a partial aggregation of sums and squares)
     and joined back; with fewer than 5 prior observations the z-score is NULL.
+    The statistics are derived from the same rows, so their joins are left to
+    adaptive execution (runtime broadcast or skew splitting) rather than sized
+    up front, which would compute them twice.
     """
     rows = tx.where(F.col("transaction_value").isNotNull()).withColumn(
         "_type", F.coalesce(T.canonical_type("transaction_type"), F.lit("Other")))
@@ -147,8 +151,8 @@ def transaction_anomaly_scores(tx: DataFrame, customers: DataFrame, threshold: f
     branch_stats = stats(["branch_code", "_type"], "b_")
     known = customers.select(F.col("ssn").alias("cust_ssn"), F.lit(True).alias("_known"))
     joined = (rows.join(cust_stats, ["cust_ssn", "_type"], "left")
-              .join(branch_stats, ["branch_code", "_type"], "left")
-              .join(known, "cust_ssn", "left"))
+              .join(branch_stats, ["branch_code", "_type"], "left"))
+    joined = lookup_join(joined, known, ["cust_ssn"], "left")
 
     def z(prefix):
         return F.when((F.col(prefix + "n") >= 5) & (F.col(prefix + "sd") > 0),
