@@ -58,11 +58,10 @@ def digits_to_int(c) -> Column:
 def make_timeid(year, month, day) -> Column:
     """Year's digits, then month and day padded to two digits: (2018, 2, 4) -> '20180204'.
 
-    No calendar check ('20180230' stays); NULL when any part is NULL.
+    No calendar check ('20180230' stays); NULL when any part is NULL. Padding
+    never shortens a part (a month of 123 stays '123').
     """
-    y, m, d = _c(year), _c(month), _c(day)
-    return F.when(y.isNotNull() & m.isNotNull() & d.isNotNull(),
-                  F.format_string("%d%02d%02d", y, m, d))
+    return F.concat(_c(year).cast("string"), zero_pad(month, 2), zero_pad(day, 2))
 
 
 def parse_timestamp(c) -> Column:
