@@ -29,12 +29,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "cardlake",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Return a session configured for this library (used by tests and tools)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "cardlake",
+                  shuffle_partitions: int | None = 8, extra: dict | None = None) -> SparkSession:
+    """Return a session configured for this library (used by tests and tools).
+
+    ``master=None`` keeps whatever ``spark-submit`` chose; ``shuffle_partitions=None``
+    keeps the cluster's setting.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
