@@ -74,3 +74,15 @@ def test_queries_over_the_loaded_warehouse_agree(spark, small_feeds, tmp_path):
         .executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month_key" in plan
     assert spark.read.parquet(out + "/quality_report").count() == 5
+
+
+def test_lookup_join_broadcasts_small_dimensions_and_splits_large_ones(spark):
+    from cardlake.operators.joins import lookup_join
+    fact = spark.createDataFrame([(i, i % 7) for i in range(500)], "id long, k long")
+    dim = spark.createDataFrame([(k, str(k)) for k in range(7)], "k long, v string")
+    small = lookup_join(fact, dim, ["k"], "left")
+    assert "BroadcastHashJoin" in executed_plan(small)
+    split = lookup_join(fact, dim, ["k"], "left", max_broadcast=0, hot_share=0.1)
+    plan = executed_plan(split)
+    assert "Union" in plan and "LeftSemi" in plan and "LeftAnti" in plan
+    assert split.count() == 500
