@@ -124,3 +124,11 @@ def test_reference_check_without_broadcast(spark):
     parent = spark.createDataFrame([(5,)], "k long")
     got = sorted(r.id for r in quality.missing_references(child, "ref", parent, "k", max_broadcast=0).collect())
     assert got == [3, 4]
+
+
+def test_work_folders_live_under_the_configured_checkpoint_dir(spark):
+    from cardlake.session import CHECKPOINT_CONF, fresh_dir, work_root
+    root = spark.conf.get(CHECKPOINT_CONF)
+    assert work_root(spark) == root.rstrip("/")
+    a, b = fresh_dir(spark, "x"), fresh_dir(spark, "x")
+    assert a.startswith(root) and b.startswith(root) and a != b
