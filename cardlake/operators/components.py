@@ -1,12 +1,14 @@
 """Connected components of an edge list, as iterated DataFrame joins.
 
-Each round (1) lowers every node's label to the smallest label among its
-neighbours and (2) jumps: a node takes the label of its label. Labels are node
-ids of the same component and only ever decrease, so they settle on the
-component's smallest id; jumping halves chain lengths, so long chains converge
-in a logarithmic number of rounds. Every round's labels are checkpointed to the
-shared checkpoint folder, which cuts the lineage and lets a lost executor's work
-be recomputed from the last round instead of from the start.
+Every node carries a label, a node id of its own component. In each round a whole
+group of nodes with one label takes the smallest label that any of its members has
+next to it, and then every node jumps, twice, to the label of its label. Moving
+groups instead of single nodes, and jumping, settles even a long chain in a number of
+rounds that grows with the logarithm of its length, in whatever order its ids come.
+
+Only edges between different labels are kept from round to round, so the edge list
+shrinks quickly; the work is done when none is left. Each round is checkpointed to the
+shared folder, so that a lost executor's part is recomputed from the last round.
 
 Edges are never expanded into all pairs: callers link each member of a group to
 one representative (a star), which keeps the edge list linear in the input.
@@ -28,26 +30,30 @@ def star_edges(members: DataFrame, node: str, key: str) -> DataFrame:
     return rows.join(roots, "_k").where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge; component = smallest node id."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct()).checkpoint()
-    labels = (both.groupBy("src").agg(F.min("dst").alias("_m"))
-              .select(F.col("src").alias("node"), F.least("src", "_m").alias("label"))).checkpoint()
-    for _ in range(max_rounds):
-        nb_labels = labels.select(F.col("node").alias("dst"), F.col("label").alias("_l"))
-        lowest = both.join(nb_labels, "dst").groupBy("src").agg(F.min("_l").alias("_nl"))
-        spread = (labels.join(lowest, labels["node"] == lowest["src"], "left")
-                  .select("node", F.least("label", F.coalesce("_nl", "label")).alias("label")))
-        target = spread.select(F.col("node").alias("_t"), F.col("label").alias("_tl"))
-        jumped = (spread.join(target, spread["label"] == target["_t"], "left")
-                  .select("node", F.least("label", F.coalesce("_tl", "label")).alias("label"))).checkpoint()
-        changed = (jumped.join(labels.select("node", F.col("label").alias("_old")), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    ensure_checkpoint_dir(edges.sparkSession)
+    ends = F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
+                   F.struct(F.col("dst").alias("a"), F.col("src").alias("b")))
+    open_edges = edges.select(F.explode(ends).alias("e")).select("e.a", "e.b").distinct().checkpoint()
+    labels = open_edges.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct().checkpoint()
+    open_edges = open_edges.where("a != b")
+    while not open_edges.isEmpty():
+        lowest = open_edges.groupBy("a").agg(F.min("b").alias("b"))
+        moved = (labels.withColumnRenamed("label", "old").join(lowest, F.col("old") == F.col("a"), "left")
+                 .select("node", "old", F.least("old", "b").alias("label")))
+        labels = jump(jump(moved)).checkpoint()
+        renamed = labels.select("old", "label").distinct()
+        open_edges = (open_edges
+                      .join(renamed.toDF("a", "new_a"), "a").join(renamed.toDF("b", "new_b"), "b")
+                      .where("new_a != new_b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
+                      .distinct().checkpoint())
+        labels = labels.select("node", "label")
+    return labels.withColumnRenamed("label", "component")
+
+
+def jump(labels: DataFrame) -> DataFrame:
+    """Every node takes the label of its label."""
+    target = labels.select(F.col("node").alias("_node"), F.col("label").alias("_label"))
+    return (labels.join(target, F.col("label") == F.col("_node"))
+            .select("node", "old", F.least("label", "_label").alias("label")))
