@@ -153,10 +153,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = 5_000
     Copies of a text count once, or their ordinary words would look like markers.
     Returns None when the labels lack either toxic or other documents.
     """
-    labelled = (documents.select("doc_id", "text").where(F.col("text").isNotNull())
-                .join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-                      .dropDuplicates(["doc_id"]), "doc_id"))
-    sample = bounded_sample(labelled, "toxic", "doc_id", per_label).select("text", "toxic").dropDuplicates().persist()
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    # Drawn before the texts come in, the labels are few enough for every task.
+    drawn = F.broadcast(bounded_sample(known.dropDuplicates(["doc_id"]), "toxic", "doc_id", per_label))
+    texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
+    sample = texts.join(drawn, "doc_id").select("text", "toxic").dropDuplicates().persist()
     markers = marker_features(sample, max_features, min_documents)
     index = {feature: i for i, (feature, _) in enumerate(markers)}
     is_marker = np.array([z > 0 for _, z in markers] or [False])
