@@ -121,18 +121,24 @@ def disclosing_terms(documents: DataFrame, detected: DataFrame, generalise: floa
     seen = seen.dropDuplicates(["entity", "context"])
     together = (seen.select("entity", F.explode(F.array_distinct("term")).alias("term"))
                 .groupBy("entity", "term").agg(F.count("term").alias("both")).where(F.col("both") >= min_contexts))
-    together = written(together, "entity-terms")
     entities = seen.groupBy("entity").agg(F.count("context").alias("contexts"))
-    # The pairs are few: their table's size on disk decides whether the join broadcasts it.
+    total = max(1, detected.count())
+
+    def revealed(with_term: str) -> Column:
+        given_term = F.least(F.lit(1.0), F.col("both") / F.col(with_term))
+        return 1 - F.log2(given_term) / F.log2(F.least(F.lit(0.5), F.col("contexts") / F.lit(total)))
+
+    # A term is in at least as many documents as have it near some entity. That alone rules
+    # out common words, and few terms are left to count in the whole corpus.
+    near = (detected.select(F.explode(F.array_distinct(F.flatten(F.transform("contexts", lambda c: c["terms"]["term"])))).alias("term"))
+            .groupBy("term").agg(F.count("term").alias("near")))
+    together = written(together.join(entities, "entity").join(near, "term").where(revealed("near") >= generalise),
+                       "entity-terms")
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")))
     frequency = (documents.select(words.alias("term")).join(together.select("term").distinct(), "term", "left_semi")
                  .groupBy("term").agg(F.count("term").alias("documents")))
-    total = detected.count()
-    given_term = F.least(F.lit(1.0), F.col("both") / F.col("documents"))
-    entity_bits = F.log2(F.least(F.lit(0.5), F.col("contexts") / F.lit(max(1, total))))
-    revealed = 1 - F.log2(given_term) / entity_bits
-    return (together.join(entities, "entity").join(frequency, "term")
-            .withColumn("revealed", revealed).where(F.col("revealed") >= generalise)
+    return (together.join(frequency, "term")
+            .withColumn("revealed", revealed("documents")).where(F.col("revealed") >= generalise)
             .select("entity", "term", F.when(F.col("revealed") >= remove, 5).otherwise(4).alias("kind")))
 
 
