@@ -7,7 +7,7 @@ pivot p; the largest of these is a lower bound on their distance. Since
     2 q.x = |q|^2 + |x|^2 - d(q, x)^2
 
 it is also an upper bound on the score. Candidates are scored in the order of their
-bounds until the bound falls below the k-th best score, so the result is exact.
+bounds, in steps, until no bound left reaches the k-th best score, so the result is exact.
 
 Queries and candidates are cut into blocks; each pair of blocks is one unit of work
 that returns at most k rows per query, and the best k of those are kept.
@@ -25,10 +25,9 @@ from cardlake.llm.shared import read_table, written
 # Vectors per block: bounds the memory of a unit of work, whatever the table's size.
 QUERY_BLOCK = 1_024
 CANDIDATE_BLOCK = 8_192
-# Candidates scored between two looks at the stopping rule.
+# Candidates scored before the first look at the stopping rule; each next step is GROWTH times as large.
 STEP = 512
-# Largest sum of products that float64 arithmetic keeps exact.
-EXACT_FLOAT = 2.0 ** 53
+GROWTH = 8
 
 
 def stacked(vectors: pd.Series, width: int) -> np.ndarray:
@@ -47,39 +46,49 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0.0))
 
 
-def exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Integer inner products; in 64-bit integers where float64 would round."""
-    if np.abs(vectors).max(initial=0) * np.abs(query).max(initial=0) * max(1, len(query)) < EXACT_FLOAT:
-        return (vectors @ query).astype(np.int64)
-    return vectors.astype(np.int64) @ query.astype(np.int64)
+def exact_type(vectors: np.ndarray, queries: np.ndarray) -> type:
+    """The fastest number type in which no inner product of the two tables is rounded."""
+    largest = np.abs(vectors).max(initial=0) * np.abs(queries).max(initial=0) * max(1, vectors.shape[1])
+    return np.float32 if largest < 2 ** 24 else np.float64 if largest < 2 ** 53 else np.int64
 
 
 def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k best candidates of the block for each query, ties to the smaller id."""
     width = max(max(map(len, queries["vector"])), max(map(len, candidates["vector"])))
     q, x = stacked(queries["vector"], width), stacked(candidates["vector"], width)
-    q_table, x_table = np.stack(queries["distances"].to_list()), np.stack(candidates["distances"].to_list())
     q_norm, x_norm = (q ** 2).sum(1), (x ** 2).sum(1)
+    kind = exact_type(x, q)
+    q, x = q.astype(kind), x.astype(kind)
+    q_table = np.stack(queries["distances"].to_list()).astype(np.float32)
+    x_table = np.ascontiguousarray(np.stack(candidates["distances"].to_list()).astype(np.float32).T)
     q_ids, x_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+    apart = np.empty(len(x), dtype=np.float32)
     out = []
     for i, query_id in enumerate(q_ids):
-        distance = np.zeros(len(x))
-        for p in range(x_table.shape[1]):
-            np.maximum(distance, np.abs(x_table[:, p] - q_table[i, p]), out=distance)
-        # a little slack, so that rounding in the distances can't hide a candidate
-        bound = (q_norm[i] + x_norm - distance ** 2) / 2
-        bound += 1e-6 * (q_norm[i] + x_norm) + 1e-6
-        order = np.argsort(-bound, kind="stable")
-        ids, scores = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-        for start in range(0, len(order), STEP):
-            rows = order[start:start + STEP]
-            if len(ids) == k and bound[rows[0]] < scores[-1]:
-                break
-            rows = rows[x_ids[rows] != query_id]
+        distance = np.zeros(len(x), dtype=np.float32)
+        for of_query, of_candidates in zip(q_table[i], x_table):
+            np.subtract(of_candidates, of_query, out=apart)
+            np.maximum(distance, np.abs(apart, out=apart), out=distance)
+        # Slack for the rounding of distances, so that it can't hide a candidate.
+        bound = (q_norm[i] + x_norm - distance.astype(np.float64) ** 2) / 2 + 1e-5 * (q_norm[i] + x_norm) + 1e-6
+        left = np.flatnonzero(x_ids != query_id)
+        ids, scores, size = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), STEP
+        while len(left):
+            if len(left) > size:
+                order = np.argpartition(-bound[left], size)
+                rows, left = left[order[:size]], left[order[size:]]
+            else:
+                rows, left = left, left[:0]
+            products = x[rows] @ q[i]
+            if len(ids) == k:
+                better = products >= scores[-1]
+                rows, products = rows[better], products[better]
             ids = np.concatenate([ids, x_ids[rows]])
-            scores = np.concatenate([scores, exact_products(x[rows], q[i])])
+            scores = np.concatenate([scores, products.astype(np.int64)])
             best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
+            ids, scores, size = ids[best], scores[best], size * GROWTH
+            if len(ids) == k:
+                left = left[bound[left] >= scores[-1]]
         out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
     return pd.concat(out)
 
