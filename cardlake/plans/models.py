@@ -133,19 +133,22 @@ def transaction_anomaly_scores(tx: DataFrame, customers: DataFrame, threshold: f
     an unknown customer. ``anomaly_score`` is the larger absolute z-score;
     ``is_flagged`` marks scores above ``threshold`` or an unknown customer.
 
-    Statistics are aggregated per key (a partial aggregation of sums and squares)
-    and joined back; with fewer than 5 prior observations the z-score is NULL.
+    A row is compared with the other rows of its group, so an extreme value can't
+    hide itself by widening the spread. Count, sum and sum of squares per key give
+    these statistics without a second pass. The score is NULL with fewer than 5 other
+    values, and for a row without a value. The spread counts as 5 % of the mean at
+    least, so that small changes of a constant price aren't anomalies.
     The statistics are derived from the same rows, so their joins are left to
     adaptive execution (runtime broadcast or skew splitting) rather than sized
     up front, which would compute them twice.
     """
-    rows = tx.where(F.col("transaction_value").isNotNull()).withColumn(
-        "_type", F.coalesce(T.canonical_type("transaction_type"), F.lit("Other")))
+    rows = tx.withColumn("_type", F.coalesce(T.canonical_type("transaction_type"), F.lit("Other")))
+    value = F.col("transaction_value")
 
     def stats(keys, prefix):
-        return (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(prefix + "n"),
-                                         F.avg("transaction_value").alias(prefix + "mean"),
-                                         F.stddev_samp("transaction_value").alias(prefix + "sd")))
+        return (rows.groupBy(*keys).agg(F.count("transaction_value").alias(prefix + "n"),
+                                         F.sum("transaction_value").alias(prefix + "sum"),
+                                         F.sum(value * value).alias(prefix + "squares")))
 
     cust_stats = stats(["cust_ssn", "_type"], "c_")
     branch_stats = stats(["branch_code", "_type"], "b_")
@@ -155,8 +158,11 @@ def transaction_anomaly_scores(tx: DataFrame, customers: DataFrame, threshold: f
     joined = lookup_join(joined, known, ["cust_ssn"], "left")
 
     def z(prefix):
-        return F.when((F.col(prefix + "n") >= 5) & (F.col(prefix + "sd") > 0),
-                      (F.col("transaction_value") - F.col(prefix + "mean")) / F.col(prefix + "sd"))
+        others = F.col(prefix + "n") - 1
+        mean = (F.col(prefix + "sum") - value) / others
+        variance = (F.col(prefix + "squares") - value * value - others * mean * mean) / (others - 1)
+        spread = F.greatest(F.sqrt(F.greatest(variance, F.lit(0.0))), 0.05 * F.abs(mean) + 0.01)
+        return F.when(others >= 5, (value - mean) / spread)
 
     scored = joined.select("transaction_id", "cust_ssn", "branch_code", "transaction_type",
                            "transaction_value", z("c_").alias("customer_z"), z("b_").alias("branch_z"),

@@ -13,9 +13,21 @@ def feed_path(feed_dir: str, name: str) -> str:
     return f"{feed_dir.rstrip('/')}/{name}.parquet"
 
 
+# Feeds whose records may carry more fields than the declared ones; all are loaded.
+OPEN_FEEDS = {"loan_feed"}
+
+
 def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    """Scan one landed feed with its declared schema (columns pruned, filters pushed)."""
-    return spark.read.schema(FEEDS[name]).parquet(feed_path(feed_dir, name))
+    """Scan one landed feed with its declared schema (columns pruned, filters pushed).
+
+    Undeclared fields of an open feed follow the declared ones, as they are.
+    """
+    schema, path = FEEDS[name], feed_path(feed_dir, name)
+    if name in OPEN_FEEDS:
+        found = spark.read.option("mergeSchema", True).parquet(path).schema
+        known = {f.name.lower() for f in schema.fields}
+        schema = StructType([*schema.fields, *(f for f in found.fields if f.name.lower() not in known)])
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

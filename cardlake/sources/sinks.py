@@ -26,13 +26,14 @@ def reload_table(df: DataFrame, path: str) -> None:
 def write_clustered(tx: DataFrame, path: str, month_col: str = "month_key") -> None:
     """Write transactions partitioned by year-month and clustered by customer and branch.
 
-    The rebalance hint lets adaptive execution cut a large month into several
-    evenly sized write tasks instead of one task per month, so the busiest month
-    (or the fleet account within it) never lands in a single task.
+    Rows are dealt out by ranges of month, customer and branch: a large month becomes
+    several files, each with its own range of customers, so a lookup by customer skips
+    the others by their statistics. The id as the last key splits even one busy account.
     """
     laid = tx if month_col in tx.columns else tx.withColumn(month_col, F.substring("timeid", 1, 6))
-    (laid.hint("rebalance", month_col)
-     .sortWithinPartitions(month_col, "cust_ssn", "branch_code")
+    order = [month_col, "cust_ssn", "branch_code"]
+    (laid.repartitionByRange(*order, "transaction_id")
+     .sortWithinPartitions(*order)
      .write.mode("overwrite").partitionBy(month_col).parquet(path))
 
 

@@ -121,19 +121,20 @@ def stream_branch_daily_totals(spark: SparkSession, source_dir: str, out_dir: st
 
     The event time is the posting date. A day closes when the watermark (the
     latest date seen minus ``lateness_days``) passes its end; rows arriving for a
-    closed day are dropped. Exact repeats within the lateness bound count once.
+    closed day are dropped. Days are grouped by the date itself, not by time windows,
+    which Spark cuts in UTC whatever the session's time zone. Exact repeats within the lateness bound count once.
     Output rows are appended to Parquet at ``out_dir``.
     """
     rows = read_feed_stream(spark, source_dir, max_files_per_trigger)
     timed = (rows.withColumn("event_time", T.timeid_to_date(T.make_timeid("YEAR", "MONTH", "DAY")).cast("timestamp"))
              .where(F.col("event_time").isNotNull() & F.col("BRANCH_CODE").isNotNull())
-             .withWatermark("event_time", f"{int(lateness_days)} days")
+             .withWatermark("event_time", f"{int(lateness_days) + 1} days")
              .dropDuplicatesWithinWatermark([f.name for f in CARD_TXN_FEED.fields]))
-    totals = (timed.groupBy(F.col("BRANCH_CODE").alias("branch_code"), F.window("event_time", "1 day"))
+    totals = (timed.groupBy(F.col("BRANCH_CODE").alias("branch_code"), "event_time")
               .agg(F.count(F.lit(1)).alias("n"),
                    F.coalesce(F.sum(cents("TRANSACTION_VALUE")), F.lit(0)).cast("double")
                    .alias("total_value")))
-    out = totals.select("branch_code", F.to_date(F.col("window.start")).alias("day"), "n", "total_value")
+    out = totals.select("branch_code", F.to_date("event_time").alias("day"), "n", "total_value")
     writer = (out.writeStream.outputMode("append").format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint))
     return _run(writer, available_now)

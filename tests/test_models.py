@@ -29,10 +29,18 @@ def test_segments_cover_every_customer_once(spark, feeds):
     assert seg.select("segment").distinct().count() > 1
 
 
-def test_anomaly_scores_one_row_per_valued_transaction(spark, feeds):
+def test_a_lone_extreme_charge_is_flagged(spark):
+    values = [10.0, 9.5, 10.5, 11.0, 9.0, 10.2, 9.8, 10.1, 10.4, 9.9, 10.3, 10_000.0, None]
+    tx = spark.createDataFrame([(i, 1, 7, "Gas", v) for i, v in enumerate(values)],
+                               "transaction_id long, cust_ssn long, branch_code long, transaction_type string, transaction_value double")
+    got = M.transaction_anomaly_scores(tx, spark.createDataFrame([(1,)], "ssn long")).collect()
+    assert {r.transaction_id for r in got if r.is_flagged} == {11} and len(got) == 13
+
+
+def test_anomaly_scores_one_row_per_transaction(spark, feeds):
     w = Warehouse(spark, feeds)
     scores = M.transaction_anomaly_scores(w.transactions, w.customers)
-    assert scores.count() == w.transactions.where(F.col("transaction_value").isNotNull()).count()
+    assert scores.count() == w.transactions.count()
     flagged = scores.where("is_flagged").count()
     assert 0 < flagged < scores.count() * 0.2
 

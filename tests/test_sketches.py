@@ -1,8 +1,10 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardlake.operators.components import connected_components
 from cardlake.plans import sketches as S
 from cardlake.plans.warehouse import Warehouse
 from tests.support import feed_dir
@@ -111,9 +113,17 @@ def test_contact_groups_equal_union_find(spark, scale):
     assert want
 
 
+@pytest.mark.parametrize("length", [70, 1000])
+def test_components_follow_shuffled_chains(spark, length):
+    """However the ids lie along the chain, the group is found whole."""
+    ids = random.Random(length).sample(range(length), length)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    labels = connected_components(edges)
+    assert {r.component for r in labels.collect()} == {0} and labels.count() == length
+
+
 def test_components_follow_long_chains(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 200)] + [(500, 501)], "src long, dst long")
-    from cardlake.operators.components import connected_components
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert all(got[i] == 1 for i in range(1, 201))
     assert got[501] == 500
