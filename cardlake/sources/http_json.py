@@ -40,6 +40,7 @@ def _source_class():
             return [UrlPartition(u) for u in self.urls]
 
         def read(self, partition):
+            import http.client
             import json as _json
             import urllib.error
             import urllib.request
@@ -50,13 +51,15 @@ def _source_class():
                     if status >= 400:
                         raise RuntimeError(f"fetching {url} failed with status {status}")
                     body = resp.read()
+                doc = _json.loads(body)
             except urllib.error.HTTPError as err:
                 raise RuntimeError(f"fetching {url} failed with status {err.code}") from err
-            except urllib.error.URLError as err:
-                raise RuntimeError(f"fetching {url} failed: {err.reason}") from err
-            doc = _json.loads(body)
+            except (OSError, urllib.error.URLError, http.client.HTTPException, ValueError) as err:
+                raise RuntimeError(f"fetching {url} failed: {err}") from err
             if isinstance(doc, dict):
                 lists = [v for v in doc.values() if isinstance(v, list)]
+                if len(lists) > 1:
+                    raise RuntimeError(f"{url} holds {len(lists)} lists of records; one is expected")
                 records = lists[0] if lists else [doc]
             else:
                 records = doc
