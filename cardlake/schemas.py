@@ -6,7 +6,7 @@ changed upstream type fails loudly instead of silently reshaping the tables.
 
 from pyspark.sql.types import (
     BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
-    TimestampType,
+    TimestampNTZType, TimestampType,
 )
 
 
@@ -40,7 +40,7 @@ LOAN_FEED = _schema([
 
 CARDHOLDER_EDITS = _schema([
     ("change_id", L), ("ssn", L), ("street", S), ("city", S), ("state", S), ("zip", S),
-    ("phone", S), ("email", S), ("submitted_at", T),
+    ("phone", S), ("email", S), ("submitted_at", TimestampNTZType()),
 ])
 
 LOOKUP_REQUESTS = _schema([
