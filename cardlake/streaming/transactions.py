@@ -9,8 +9,8 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 
 from cardlake.functions import text as T
 from cardlake.functions.money import cents
-from cardlake.plans.loading import (
-    ACCEPTED, ID_BLOCK, QUARANTINED, load_transaction_slice, transaction_table_view,
+from cardlake.plans.slices import (
+    CONFLICTS, committed, ids_between, load_transaction_slice, stored_rows, transaction_table_view,
 )
 from cardlake.plans.warehouse import sql_money, transaction_columns, with_clean_tables
 from cardlake.schemas import CARD_TXN_FEED
@@ -60,24 +60,20 @@ def _month_type_delta(rows: DataFrame, sign: int) -> DataFrame:
 def update_spend_by_type_month(spark: SparkSession, table_root: str, result_root: str, slice_id: int) -> None:
     """Fold one committed slice's changes into the per-(month, type) result.
 
-    The change is +rows accepted in the slice and -rows accepted earlier whose id
-    the slice quarantined for the first time; accepted rows are stored by id
-    block, so finding those earlier rows reads only the blocks of the newly
-    quarantined ids. The result is small, so each version is written whole from
-    the previous one; decimal sums keep it exact.
+    The change is +rows the slice added and -rows of earlier slices whose ids it set
+    aside. An id is set aside only once, so nothing is subtracted twice. The result is
+    small: each version is written whole from the previous one; decimal sums keep it exact.
     """
     if slice_id in storage.committed_versions(spark, result_root):
         return
-    accepted = spark.read.schema(ACCEPTED).parquet(f"{table_root}/accepted")
-    quarantine = spark.read.schema(QUARANTINED).parquet(f"{table_root}/quarantine")
-    done = [v for v in storage.committed_versions(spark, table_root) if v < slice_id]
-    new_q = quarantine.where(F.col("slice_id") == slice_id).select("TRANSACTION_ID").distinct()
-    old_q = quarantine.where(F.col("slice_id").isin(*done) if done else F.lit(False)).select("TRANSACTION_ID")
-    new_blocks = F.broadcast(new_q.select(F.floor(F.col("TRANSACTION_ID") / ID_BLOCK).alias("id_block")).distinct())
-    removed = (accepted.where(F.col("slice_id").isin(*done) if done else F.lit(False))
-               .join(new_blocks, "id_block", "left_semi")
-               .join(new_q, "TRANSACTION_ID", "left_semi").join(old_q, "TRANSACTION_ID", "left_anti"))
-    added = accepted.where(F.col("slice_id") == slice_id)
+    slices = committed(spark, table_root).slices
+    stored = stored_rows(spark, table_root)
+    mine = stored.where(F.col("run") == slices[slice_id])
+    added = mine.where(F.col("part") != CONFLICTS)
+    set_aside = mine.where(F.col("part") == CONFLICTS).select("TRANSACTION_ID")
+    earlier = stored.where(F.col("run").isin(*slices.values()) & (F.col("run") < slices[slice_id])
+                           & (F.col("part") != CONFLICTS))
+    removed = ids_between(earlier, set_aside).join(set_aside, "TRANSACTION_ID", "left_semi")
     prior = [v for v in storage.committed_versions(spark, result_root) if v < slice_id]
     previous = (spark.read.schema(SPEND_RESULT).parquet(f"{result_root}/v={prior[-1]}") if prior
                 else spark.createDataFrame([], SPEND_RESULT))
