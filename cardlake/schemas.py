@@ -38,6 +38,11 @@ LOAN_FEED = _schema([
     ("Application_Status", S),
 ])
 
+# Lenders' documents; further fields are loaded too.
+LENDER_LOAN = StructType([*LOAN_FEED.fields, StructField("Loan_Amount", L)])
+
+LENDER_DOCUMENTS = _schema([("document_id", L), ("url", S), ("body", S)])
+
 CARDHOLDER_EDITS = _schema([
     ("change_id", L), ("ssn", L), ("street", S), ("city", S), ("state", S), ("zip", S),
     ("phone", S), ("email", S), ("submitted_at", TimestampNTZType()),
@@ -53,6 +58,7 @@ FEEDS = {
     "cardholder_feed": CARDHOLDER_FEED,
     "card_txn_feed": CARD_TXN_FEED,
     "loan_feed": LOAN_FEED,
+    "lender_documents": LENDER_DOCUMENTS,
     "cardholder_edits": CARDHOLDER_EDITS,
     "lookup_requests": LOOKUP_REQUESTS,
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardlake.schemas import FEEDS
@@ -45,3 +46,23 @@ def read_json_document(spark: SparkSession, path: str, schema: StructType | None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def records_of_documents(documents: DataFrame) -> DataFrame:
+    """The objects of each document's JSON array, one a row, as text in the column value.
+
+    ``documents`` has the columns url and body. A body that isn't an array of objects fails
+    the job with a message naming the URL.
+    """
+    records = F.from_json("body", "array<string>")
+    is_array = (F.coalesce(F.forall(records, lambda r: F.coalesce(r.startswith("{"), F.lit(False))), F.lit(False))
+                & F.col("body").rlike(r"\]\s*\z"))
+    problem = F.raise_error(F.concat(F.lit("the answer of "), F.col("url"), F.lit(" is not a JSON array of objects")))
+    return documents.select(F.explode(F.when(is_array, records).otherwise(problem.cast("array<string>"))).alias("value"))
+
+
+def read_open_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan line-delimited JSON with the declared fields first, then any others found."""
+    known = {f.name.lower() for f in schema.fields}
+    found = [f for f in spark.read.json(path).schema.fields if f.name.lower() not in known]
+    return spark.read.schema(StructType([*schema.fields, *found])).json(path)

@@ -1,92 +1,34 @@
-"""Fetching JSON documents over HTTP as a Spark data source.
-
-Each URL becomes one input partition, so executors fetch in parallel and no
-document passes through the driver. A URL that cannot be fetched, or answers
-with an error status, fails the read with a message naming the URL and status.
-Documents may hold one record, a list of records, or an object whose first list
-value holds the records.
-
-Usage::
-
-    register_http_json(spark)
-    df = spark.read.format("http_json").schema(schema).option("urls", json.dumps(urls)).load()
-"""
+"""Fetching documents over HTTP, in parallel on the executors."""
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-
-def _source_class():
-    """Build the data source classes inside a function so they are shipped to the
-    Python workers by value, without the workers importing this package."""
-    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
-    class UrlPartition(InputPartition):
-        def __init__(self, url: str):
-            super().__init__(url)
-            self.url = url
-
-    class HttpJsonReader(DataSourceReader):
-        def __init__(self, schema, options):
-            self.schema = schema
-            self.urls = json.loads(options.get("urls", "[]"))
-            self.timeout = float(options.get("timeout", "30"))
-
-        def partitions(self):
-            return [UrlPartition(u) for u in self.urls]
-
-        def read(self, partition):
-            import http.client
-            import json as _json
-            import urllib.error
-            import urllib.request
-            url = partition.url
-            try:
-                with urllib.request.urlopen(url, timeout=self.timeout) as resp:
-                    status = getattr(resp, "status", None) or 200
-                    if status >= 400:
-                        raise RuntimeError(f"fetching {url} failed with status {status}")
-                    body = resp.read()
-                doc = _json.loads(body)
-            except urllib.error.HTTPError as err:
-                raise RuntimeError(f"fetching {url} failed with status {err.code}") from err
-            except (OSError, urllib.error.URLError, http.client.HTTPException, ValueError) as err:
-                raise RuntimeError(f"fetching {url} failed: {err}") from err
-            if isinstance(doc, dict):
-                lists = [v for v in doc.values() if isinstance(v, list)]
-                if len(lists) > 1:
-                    raise RuntimeError(f"{url} holds {len(lists)} lists of records; one is expected")
-                records = lists[0] if lists else [doc]
-            else:
-                records = doc
-            names = [f.name for f in self.schema.fields]
-            for rec in records:
-                yield tuple(rec.get(n) for n in names)
-
-    class HttpJsonSource(DataSource):
-        @classmethod
-        def name(cls):
-            return "http_json"
-
-        def schema(self):
-            raise ValueError("the http_json source needs a declared schema")
+from pyspark.sql import DataFrame
 
-        def reader(self, schema):
-            return HttpJsonReader(schema, self.options)
 
-    return HttpJsonSource
+def fetch_documents(urls: DataFrame, timeout: float = 3) -> DataFrame:
+    """The text each URL answers with, as (url, body); no document passes through the driver.
 
+    ``urls`` has a column url; its partitions fetch side by side. A URL that gives no answer
+    within ``timeout`` seconds, or answers with an error status, fails the job with a
+    message naming the URL and the status.
+    """
+    # Everything the workers need is inside, so that they need not have this package.
+    def fetch(batches):
+        import http.client
+        import urllib.error
+        import urllib.request
 
-def register_http_json(spark: SparkSession) -> None:
-    spark.dataSource.register(_source_class())
+        import pandas as pd
 
+        for batch in batches:
+            for url in batch["url"]:
+                try:
+                    with urllib.request.urlopen(url, timeout=timeout) as answer:
+                        body = answer.read().decode("utf-8")
+                except urllib.error.HTTPError as error:
+                    raise RuntimeError(f"fetching {url} failed with status {error.code}") from error
+                except (OSError, http.client.HTTPException, ValueError) as error:
+                    raise RuntimeError(f"fetching {url} failed: {error}") from error
+                yield pd.DataFrame({"url": [url], "body": [body]})
 
-def read_http_json(spark: SparkSession, urls: list[str], schema: StructType, timeout: float = 30) -> DataFrame:
-    """Rows of the JSON documents at ``urls`` (one partition per URL)."""
-    register_http_json(spark)
-    return (spark.read.format("http_json").schema(schema)
-            .option("urls", json.dumps(list(urls))).option("timeout", str(timeout)).load())
+    return urls.select("url").mapInPandas(fetch, "url string, body string")

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 FEED_NAMES = ["branch_feed", "cardholder_feed", "card_txn_feed", "loan_feed",
-              "cardholder_edits", "lookup_requests"]
+              "cardholder_edits", "lookup_requests", "lender_documents"]
 
 
 def data_root() -> str:
