@@ -31,19 +31,22 @@ def resolve_identical(df: DataFrame, key: str, combine: bool = False, with_count
     """One row per key whose delivered rows are all identical.
 
     Returns the key's row (all input columns) plus a boolean ``_conflict`` that is
-    true when the key arrived with differing contents; such rows carry the
-    smallest version and must not be trusted. With ``with_counts`` the number of
-    delivered rows per key (repeats included) is added as ``_deliveries``.
+    true when the key arrived with differing contents; the other values of such rows
+    must not be trusted. With ``with_counts`` the number of delivered rows per key
+    (repeats included) is added as ``_deliveries``.
+
+    Versions are told apart by a 64-bit hash of the row, so that only the hash and the
+    columns a query goes on to use are shuffled.
     """
-    cols = df.columns
-    rows = df if combine else df.repartition(key)
-    aggs = [F.min(_row(df, cols)).alias("_lo"), F.max(_row(df, cols)).alias("_hi")]
+    values = [c for c in df.columns if c != key]
+    # The hash skips NULLs, so which values are NULL is hashed too.
+    version = F.xxhash64(*values, *[F.isnull(c) for c in values])
+    hashed = df.withColumn("_version", version)
+    rows = hashed if combine else hashed.repartition(key)
+    aggs = [(F.min("_version") != F.max("_version")).alias(CONFLICT), *[F.min(c).alias(c) for c in values]]
     if with_counts:
         aggs.append(F.count(F.lit(1)).alias(DELIVERIES))
-    agg = rows.groupBy(key).agg(*aggs)
-    extra = [DELIVERIES] if with_counts else []
-    return agg.select(*[F.col("_lo")[c].alias(c) for c in cols],
-                      (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias(CONFLICT), *extra)
+    return rows.groupBy(key).agg(*aggs).select(*df.columns, CONFLICT, *([DELIVERIES] if with_counts else []))
 
 
 def resolve_latest(df: DataFrame, key: str, ordering: Column, combine: bool = False) -> DataFrame:
