@@ -7,8 +7,9 @@ How much a term t tells about an entity e is measured over the whole corpus: e c
 
     1 - log2 p(e | t) / log2 p(e)
 
-of them. Terms that reveal too much are generalised or removed where they stand near
-the entity.
+of them. Few entities are met often, so log2 p(e | t) is smoothed towards log2 p(e) by how
+little was seen of the pair. Terms that reveal too much are generalised or removed where
+they stand near the entity.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ TERM = re.compile(r"[^\W_]+")
 # Terms this near to an entity, on either side, are its context.
 CONTEXT_WORDS = 8
 CONTEXT_CHARS = 200
+# n contexts count n / (n + SMOOTHING): one is enough to generalise a term that hardly
+# occurs elsewhere, two to remove it.
+SMOOTHING = 0.15
 
 
 def email_spans(text: str) -> Iterator[tuple[int, int]]:
@@ -110,23 +114,23 @@ def detect(documents: DataFrame) -> DataFrame:
     return documents.select(*ROW_KEY, F.col("doc_id").cast("long"), "text").mapInPandas(run, DETECTED)
 
 
-def disclosing_terms(documents: DataFrame, detected: DataFrame, generalise: float, remove: float,
-                     min_contexts: int) -> DataFrame:
+def disclosing_terms(documents: DataFrame, detected: DataFrame, generalise: float, remove: float) -> DataFrame:
     """entity, term, kind: the terms to generalise or remove near an entity.
 
-    A passage copied to many documents is one context, so that copies alone don't tie
-    a term to an entity; both must meet in ``min_contexts`` different contexts.
+    A passage copied to many documents is one context: copies tie a term to an entity no
+    more than the passage alone does.
     """
     seen = detected.select(F.explode("contexts").alias("c")).select("c.entity", "c.context", "c.terms.term")
     seen = seen.dropDuplicates(["entity", "context"])
     together = (seen.select("entity", F.explode(F.array_distinct("term")).alias("term"))
-                .groupBy("entity", "term").agg(F.count("term").alias("both")).where(F.col("both") >= min_contexts))
+                .groupBy("entity", "term").agg(F.count("term").alias("both")))
     entities = seen.groupBy("entity").agg(F.count("context").alias("contexts"))
     total = max(1, detected.count())
 
     def revealed(with_term: str) -> Column:
         given_term = F.least(F.lit(1.0), F.col("both") / F.col(with_term))
-        return 1 - F.log2(given_term) / F.log2(F.least(F.lit(0.5), F.col("contexts") / F.lit(total)))
+        raw = 1 - F.log2(given_term) / F.log2(F.least(F.lit(0.5), F.col("contexts") / F.lit(total)))
+        return raw * F.col("both") / (F.col("both") + SMOOTHING)
 
     # A term is in at least as many documents as have it near some entity. That alone rules
     # out common words, and few terms are left to count in the whole corpus.
@@ -142,8 +146,7 @@ def disclosing_terms(documents: DataFrame, detected: DataFrame, generalise: floa
             .select("entity", "term", F.when(F.col("revealed") >= remove, 5).otherwise(4).alias("kind")))
 
 
-def find_personal_data(documents: DataFrame, generalise: float = 0.8, remove: float = 0.9,
-                       min_contexts: int = 3) -> DataFrame:
+def find_personal_data(documents: DataFrame, generalise: float = 0.8, remove: float = 0.9) -> DataFrame:
     """One row per row of ``documents``: row key, doc_id, and ``spans`` (kind, start, end) by kind, then start.
 
     Kinds are places in KINDS. Positions count code points; ``end`` is exclusive.
@@ -151,7 +154,7 @@ def find_personal_data(documents: DataFrame, generalise: float = 0.8, remove: fl
     empty texts have no spans.
     """
     detected = written(detect(documents), "personal-data")
-    flagged = disclosing_terms(documents, detected, generalise, remove, min_contexts)
+    flagged = disclosing_terms(documents, detected, generalise, remove)
     near = (detected.select(*ROW_KEY, F.explode("contexts").alias("c"))
             .select(*ROW_KEY, "c.entity", F.explode("c.terms").alias("t")).select(*ROW_KEY, "entity", "t.*"))
     terms = (near.join(flagged, ["entity", "term"]).groupBy(*ROW_KEY, "start", "end").agg(F.max("kind").alias("kind"))

@@ -61,6 +61,25 @@ def test_terms_that_give_an_entity_away(spark):
     assert "[EMAIL]" in clean[1000] and "Zaphod" not in clean[1000] and clean[5] == texts[5]
 
 
+def test_entities_seen_once_or_twice(spark):
+    """A name beside a rare address is covered; common words and a one-off word far from it stay."""
+    rng = random.Random(2)
+    common = [f"word{i}" for i in range(40)]
+
+    def words(n):
+        return " ".join(rng.choices(common, k=n))
+
+    rows = [(i, words(60)) for i in range(400)]
+    rows += [(1000, f"serendipity {words(30)} Quimby qu@mail.example.com {words(9)}")]
+    rows += [(1001 + i, f"{words(9)} Slartibart sl@mail.example.com {words(9)}") for i in range(2)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = dict(rows)
+    marked = {r.doc_id: {texts[r.doc_id][s.start:s.end] for s in r.spans}
+              for r in find_personal_data(with_row_key(frame)).collect() if r.spans}
+    assert marked == {1000: {"Quimby", "qu@mail.example.com"}, 1001: {"Slartibart", "sl@mail.example.com"},
+                      1002: {"Slartibart", "sl@mail.example.com"}}
+
+
 def test_copies_alone_give_nothing_away(spark):
     rows = [(i, "Contact Trillian at tr@mail.example.com today") for i in range(50)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
