@@ -117,26 +117,33 @@ def detect(documents: DataFrame) -> DataFrame:
 def disclosing_terms(documents: DataFrame, detected: DataFrame, generalise: float, remove: float) -> DataFrame:
     """entity, term, kind: the terms to generalise or remove near an entity.
 
-    A passage copied to many documents is one context: copies tie a term to an entity no
-    more than the passage alone does.
+    Probabilities are shares of documents, copies included. For the smoothing a passage
+    copied to many documents is one context: copies tie a term to an entity no more than
+    the passage alone does.
     """
     seen = detected.select(F.explode("contexts").alias("c")).select("c.entity", "c.context", "c.terms.term")
     seen = seen.dropDuplicates(["entity", "context"])
-    together = (seen.select("entity", F.explode(F.array_distinct("term")).alias("term"))
-                .groupBy("entity", "term").agg(F.count("term").alias("both")))
-    entities = seen.groupBy("entity").agg(F.count("context").alias("contexts"))
+    different = (seen.select("entity", F.explode(F.array_distinct("term")).alias("term"))
+                 .groupBy("entity", "term").agg(F.count("term").alias("contexts")))
+    pairs = F.flatten(F.transform("contexts", lambda c: F.transform(
+        c["terms"], lambda t: F.struct(c["entity"].alias("entity"), t["term"].alias("term")))))
+    together = (detected.select(F.explode(F.array_distinct(pairs)).alias("p")).groupBy("p.entity", "p.term")
+                .agg(F.count("*").alias("both")).join(different, ["entity", "term"]))
+    entities = (detected.select(F.explode(F.array_distinct("contexts.entity")).alias("entity"))
+                .groupBy("entity").agg(F.count("entity").alias("with_entity")))
     total = max(1, detected.count())
 
     def revealed(with_term: str) -> Column:
         given_term = F.least(F.lit(1.0), F.col("both") / F.col(with_term))
-        raw = 1 - F.log2(given_term) / F.log2(F.least(F.lit(0.5), F.col("contexts") / F.lit(total)))
-        return raw * F.col("both") / (F.col("both") + SMOOTHING)
+        raw = 1 - F.log2(given_term) / F.log2(F.col("with_entity") / F.lit(total))
+        return raw * F.col("contexts") / (F.col("contexts") + SMOOTHING)
 
     # A term is in at least as many documents as have it near some entity. That alone rules
     # out common words, and few terms are left to count in the whole corpus.
     near = (detected.select(F.explode(F.array_distinct(F.flatten(F.transform("contexts", lambda c: c["terms"]["term"])))).alias("term"))
             .groupBy("term").agg(F.count("term").alias("near")))
-    together = written(together.join(entities, "entity").join(near, "term").where(revealed("near") >= generalise),
+    # An entity in every document is no secret.
+    together = written(together.join(entities.where(F.col("with_entity") < total), "entity").join(near, "term").where(revealed("near") >= generalise),
                        "entity-terms")
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")))
     frequency = (documents.select(words.alias("term")).join(together.select("term").distinct(), "term", "left_semi")

@@ -86,6 +86,16 @@ def test_copies_alone_give_nothing_away(spark):
     assert {len(r.spans) for r in find_personal_data(with_row_key(frame)).collect()} == {1}
 
 
+def test_copies_dont_hide_what_gives_an_entity_away(spark):
+    """A name stands only beside one address, in four contexts, one of them copied to many documents."""
+    rows = [(i, f"plain text number{i % 7}") for i in range(1000)]
+    rows += [(2000 + i, f"{before} Marvin ma@mail.example.com plain text")
+             for i, before in enumerate(["number1", "number2", "number3"] + ["number4"] * 200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.text for r in sanitise(frame).where("doc_id >= 2000").collect()}
+    assert clean == {f"number{i}  [EMAIL] plain text" for i in range(1, 5)}
+
+
 def test_odd_rows_and_empty_tables(odd_rows, no_documents):
     found = find_personal_data(with_row_key(odd_rows))
     assert [r.spans for r in found.collect()] == [[]] * odd_rows.count()
