@@ -1,21 +1,22 @@
 """Personal data, and the words around it that would give it away.
 
 Email and IP addresses, card and phone numbers are found by pattern. Masking them isn't
-enough when a word nearby appears with hardly anyone else: it still tells who is meant.
+enough when a word of the text appears with hardly anyone else: it still tells who is meant.
 How much a term t tells about an entity e is measured over the whole corpus: e carries
 -log2 p(e) bits, and seeing t reveals the share
 
     1 - log2 p(e | t) / log2 p(e)
 
 of them. Few entities are met often, so log2 p(e | t) is smoothed towards log2 p(e) by how
-little was seen of the pair. Terms that reveal too much are generalised or removed where
-they stand near the entity.
+little was seen of the pair. Terms that reveal too much are generalised or removed
+throughout every text that holds the entity.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -34,11 +35,14 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W_]+")
-# Terms this near to an entity, on either side, are its context.
-CONTEXT_WORDS = 8
-CONTEXT_CHARS = 200
-# n contexts count n / (n + SMOOTHING): one is enough to generalise a term that hardly
-# occurs elsewhere, two to remove it.
+# Terms this near to an entity, on either side, are more likely to belong to it.
+NEAR_WORDS = 8
+NEAR_CHARS = 200
+# Words on either side of a term by which copied passages are recognised.
+CONTEXT_WORDS = 4
+# A pair seen in n different contexts counts n / (n + SMOOTHING), and n is half of that for
+# terms never near the entity. One context near it is enough to generalise a term that hardly
+# occurs elsewhere, two to remove it. A far term needs two, or every rare word would go.
 SMOOTHING = 0.15
 
 
@@ -78,77 +82,108 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def contexts(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Each entity with the terms near it. Entities and contexts are named by hashes, not by value."""
-    def name(value: str) -> int:
-        return int.from_bytes(hashlib.blake2b(value.encode(), digest_size=8).digest(), "little", signed=True)
+def name(value: str) -> int:
+    """A 64-bit hash that stands for the value."""
+    return int.from_bytes(hashlib.blake2b(value.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
-    def is_free(start: int, end: int) -> bool:
-        return all(end <= s or start >= e for _, s, e in near)
 
-    out = []
-    for kind, start, end in spans:
-        low, high = max(0, start - CONTEXT_CHARS), end + CONTEXT_CHARS
-        near = [s for s in spans if s[1] < high and s[2] > low]
-        before = [m for m in TERM.finditer(text, low, start) if m.start() > low or low == 0][-CONTEXT_WORDS:]
-        after = [m for m in TERM.finditer(text, end, high) if m.end() < high][:CONTEXT_WORDS]
-        terms = [(m.group().lower(), *m.span()) for m in before + after if is_free(*m.span())]
+def entities_and_terms(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[dict], list[dict]]:
+    """The text's entities, each with the terms near it, and all terms with the places where they stand.
+
+    Entities are named by hashes, not by value. A term's context is a hash of the words
+    around its first place. Words inside personal data are no terms.
+    """
+    if not spans:
+        return [], []
+    words = [(m.group().lower(), *m.span()) for m in TERM.finditer(text)]
+    starts, ends = [w[1] for w in words], [w[2] for w in words]
+    free = [True] * len(words)
+    places = [(bisect_right(ends, start), bisect_left(starts, end)) for _, start, end in spans]
+    for first, last in places:
+        free[first:last] = [False] * (last - first)
+    terms: dict[str, dict] = {}
+    for i, (term, start, end) in enumerate(words):
+        if free[i]:
+            if term not in terms:
+                around = " ".join(w[0] for w in words[max(0, i - CONTEXT_WORDS):i + CONTEXT_WORDS + 1])
+                terms[term] = {"term": term, "context": name(around), "places": []}
+            terms[term]["places"].append({"start": start, "end": end})
+    near: dict[int, set[str]] = {}
+    for (kind, start, end), (first, last) in zip(spans, places):
         value = re.sub("[^0-9a-z.@]", "", text[start:end].lower())
-        out.append({"entity": name(f"{kind}:{value}"), "context": name(" ".join(t[0] for t in terms)), "terms": terms})
-    return out
+        beside = [*range(max(0, first - NEAR_WORDS), first), *range(last, min(len(words), last + NEAR_WORDS))]
+        near.setdefault(name(f"{kind}:{value}"), set()).update(
+            words[i][0] for i in beside if free[i] and starts[i] >= start - NEAR_CHARS and ends[i] <= end + NEAR_CHARS)
+    return [{"entity": e, "near": sorted(n)} for e, n in near.items()], list(terms.values())
 
 
 DETECTED = ("_id long, _text_hash long, doc_id long, personal array<struct<kind:int,start:int,end:int>>, "
-            "contexts array<struct<entity:long,context:long,terms:array<struct<term:string,start:int,end:int>>>>")
+            "entities array<struct<entity:long,near:array<string>>>, "
+            "terms array<struct<term:string,context:long,places:array<struct<start:int,end:int>>>>")
 
 
 def detect(documents: DataFrame) -> DataFrame:
-    """The personal data of every whole text, with contexts (schema DETECTED)."""
+    """The personal data of every whole text, with its entities and terms (schema DETECTED)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t or "" for t in batch.pop("text")]
             batch["personal"] = [personal_spans(t) for t in texts]
-            batch["contexts"] = [contexts(t, s) for t, s in zip(texts, batch["personal"])]
+            found = [entities_and_terms(t, s) for t, s in zip(texts, batch["personal"])]
+            batch["entities"], batch["terms"] = [f[0] for f in found], [f[1] for f in found]
             yield batch.astype({"doc_id": "Int64"})
 
     return documents.select(*ROW_KEY, F.col("doc_id").cast("long"), "text").mapInPandas(run, DETECTED)
 
 
-def disclosing_terms(documents: DataFrame, detected: DataFrame, generalise: float, remove: float) -> DataFrame:
-    """entity, term, kind: the terms to generalise or remove near an entity.
+def entity_terms(detected: DataFrame, entities: DataFrame) -> DataFrame:
+    """One row per document, entity and term in it: row key, entity, with_entity, term, context, near.
+
+    For an entity of a single document only the terms near it are listed: no other term
+    can reach two contexts with it.
+    """
+    def listed(t: Column) -> Column:
+        return (F.col("with_entity") > 1) | F.array_contains("near_terms", t["term"])
+
+    held = (detected.select(*ROW_KEY, F.explode("entities").alias("e"), F.transform(
+                "terms", lambda t: F.struct(t["term"].alias("term"), t["context"].alias("context"))).alias("terms"))
+            .select(*ROW_KEY, "e.entity", F.col("e.near").alias("near_terms"), "terms").join(entities, "entity"))
+    return (held.select(*ROW_KEY, "entity", "with_entity", "near_terms", F.explode(F.filter("terms", listed)).alias("t"))
+            .select(*ROW_KEY, "entity", "with_entity", "t.*", F.array_contains("near_terms", F.col("t.term")).alias("near")))
+
+
+def disclosing_terms(documents: DataFrame, detected: DataFrame, pairs: DataFrame, generalise: float,
+                     remove: float) -> DataFrame:
+    """entity, term, kind: the terms to generalise or remove in texts with an entity.
 
     Probabilities are shares of documents, copies included. For the smoothing a passage
     copied to many documents is one context: copies tie a term to an entity no more than
     the passage alone does.
     """
-    seen = detected.select(F.explode("contexts").alias("c")).select("c.entity", "c.context", "c.terms.term")
-    seen = seen.dropDuplicates(["entity", "context"])
-    different = (seen.select("entity", F.explode(F.array_distinct("term")).alias("term"))
-                 .groupBy("entity", "term").agg(F.count("term").alias("contexts")))
-    pairs = F.flatten(F.transform("contexts", lambda c: F.transform(
-        c["terms"], lambda t: F.struct(c["entity"].alias("entity"), t["term"].alias("term")))))
-    together = (detected.select(F.explode(F.array_distinct(pairs)).alias("p")).groupBy("p.entity", "p.term")
-                .agg(F.count("*").alias("both")).join(different, ["entity", "term"]))
-    entities = (detected.select(F.explode(F.array_distinct("contexts.entity")).alias("entity"))
-                .groupBy("entity").agg(F.count("entity").alias("with_entity")))
-    total = max(1, detected.count())
+    total = detected.count()
+    together = (pairs.groupBy("entity", "term", "context")
+                .agg(F.count("*").alias("both"), F.max("near").alias("near"), F.max("with_entity").alias("with_entity"))
+                .groupBy("entity", "term")
+                .agg(F.sum("both").alias("both"), F.count("*").alias("contexts"), F.max("near").alias("near"),
+                     F.max("with_entity").alias("with_entity")))
 
     def revealed(with_term: str) -> Column:
         given_term = F.least(F.lit(1.0), F.col("both") / F.col(with_term))
-        raw = 1 - F.log2(given_term) / F.log2(F.col("with_entity") / F.lit(total))
-        return raw * F.col("contexts") / (F.col("contexts") + SMOOTHING)
-
-    # A term is in at least as many documents as have it near some entity. That alone rules
-    # out common words, and few terms are left to count in the whole corpus.
-    near = (detected.select(F.explode(F.array_distinct(F.flatten(F.transform("contexts", lambda c: c["terms"]["term"])))).alias("term"))
-            .groupBy("term").agg(F.count("term").alias("near")))
-    # An entity in every document is no secret.
-    together = written(together.join(entities.where(F.col("with_entity") < total), "entity").join(near, "term").where(revealed("near") >= generalise),
-                       "entity-terms")
+        seen = F.col("contexts") * F.when(F.col("near"), 1.0).otherwise(0.5)
+        # An entity in every document is no secret.
+        bits = F.when(F.col("with_entity") < total, F.log2(F.col("with_entity") / F.lit(float(total))))
+        return (1 - F.log2(given_term) / bits) * seen / (seen + SMOOTHING)
+
+    # A term is in at least as many documents as have it beside personal data. That alone rules
+    # out common words.
+    private = (detected.select(F.explode("terms.term").alias("term"))
+               .groupBy("term").agg(F.count("term").alias("private")))
+    together = written(together.where(revealed("both") >= generalise).join(private, "term")
+                       .where(revealed("private") >= generalise), "entity-terms")
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")))
-    frequency = (documents.select(words.alias("term")).join(together.select("term").distinct(), "term", "left_semi")
-                 .groupBy("term").agg(F.count("term").alias("documents")))
-    return (together.join(frequency, "term")
+    # Counted before the join, each task passes on a word once and not once per document.
+    frequency = documents.select(words.alias("term")).groupBy("term").agg(F.count("term").alias("documents"))
+    return (together.join(frequency, "term", "left")
+            .withColumn("documents", F.greatest("documents", "private"))
             .withColumn("revealed", revealed("documents")).where(F.col("revealed") >= generalise)
             .select("entity", "term", F.when(F.col("revealed") >= remove, 5).otherwise(4).alias("kind")))
 
@@ -161,13 +196,21 @@ def find_personal_data(documents: DataFrame, generalise: float = 0.8, remove: fl
     empty texts have no spans.
     """
     detected = written(detect(documents), "personal-data")
-    flagged = disclosing_terms(documents, detected, generalise, remove)
-    near = (detected.select(*ROW_KEY, F.explode("contexts").alias("c"))
-            .select(*ROW_KEY, "c.entity", F.explode("c.terms").alias("t")).select(*ROW_KEY, "entity", "t.*"))
-    terms = (near.join(flagged, ["entity", "term"]).groupBy(*ROW_KEY, "start", "end").agg(F.max("kind").alias("kind"))
-             .groupBy(*ROW_KEY).agg(F.collect_list(F.struct("kind", "start", "end")).alias("terms")))
-    return (detected.join(terms, ROW_KEY, "left")
-            .select(*ROW_KEY, "doc_id", F.array_sort(F.concat("personal", F.coalesce("terms", F.array()))).alias("spans")))
+    entities = written(detected.select(F.explode("entities.entity").alias("entity"))
+                       .groupBy("entity").agg(F.count("entity").alias("with_entity")), "entities")
+    pairs = entity_terms(detected, entities)
+    flagged = written(disclosing_terms(documents, detected, pairs, generalise, remove), "disclosing-terms")
+    kinds = (pairs.join(flagged, ["entity", "term"]).groupBy(*ROW_KEY, "term").agg(F.max("kind").alias("kind"))
+             .groupBy(*ROW_KEY).agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("kinds")))
+
+    def marked(t: Column) -> Column:
+        """The term's places as spans of its kind."""
+        return F.transform(t["places"], lambda p: F.struct(
+            F.element_at("kinds", t["term"]).alias("kind"), p["start"].alias("start"), p["end"].alias("end")))
+
+    terms = F.flatten(F.transform(F.filter("terms", lambda t: F.map_contains_key("kinds", t["term"])), marked))
+    return (detected.join(kinds, ROW_KEY, "left")
+            .select(*ROW_KEY, "doc_id", F.array_sort(F.concat("personal", F.coalesce(terms, F.array()))).alias("spans")))
 
 
 def sanitise(documents: DataFrame, **limits) -> DataFrame:

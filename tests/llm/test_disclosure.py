@@ -96,6 +96,23 @@ def test_copies_dont_hide_what_gives_an_entity_away(spark):
     assert clean == {f"number{i}  [EMAIL] plain text" for i in range(1, 5)}
 
 
+def test_terms_are_marked_throughout_the_text(spark):
+    """A name far from the address is found, in all its places; elsewhere the text stays as it is."""
+    rng = random.Random(3)
+    common = [f"word{i}" for i in range(40)]
+
+    def words(n):
+        return " ".join(rng.choices(common, k=n))
+
+    rows = [(i, words(60)) for i in range(400)]
+    rows += [(1000 + i, f"{words(5)} Lunkwill {words(30)} lunkwill {words(40)} lu@mail.example.com") for i in range(3)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = dict(rows)
+    clean = {r.doc_id: r.text for r in sanitise(frame).collect()}
+    for i, text in texts.items():
+        assert clean[i] == re.sub("(?i)lunkwill", "", text).replace("lu@mail.example.com", "[EMAIL]")
+
+
 def test_odd_rows_and_empty_tables(odd_rows, no_documents):
     found = find_personal_data(with_row_key(odd_rows))
     assert [r.spans for r in found.collect()] == [[]] * odd_rows.count()
