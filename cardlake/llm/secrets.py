@@ -33,11 +33,13 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Character classes of a candidate, tried in order, with the entropy in bits from which
 # a window counts as random: random digits, hexadecimal digits and base-64 text of 20
-# characters have about 2.9, 3.4 and 4.0 bits. Plain words (no digits) are not candidates.
-CLASSES = [(r"^[0-9]+$", 99.0), (r"^[0-9a-fA-F-]+$", 3.1), (r"^(?=.*[0-9])(?=.*[A-Za-z]).*$", 3.7)]
-# Placeholders, counting sequences, separators and paths of plain words.
+# characters have about 2.9, 3.4 and 4.0 bits. Letters of one case are plain words, not candidates.
+CLASSES = [(r"^[0-9]+$", 2.7), (r"^[0-9a-fA-F-]+$", 3.1), (r"^(?=.*[0-9])(?=.*[A-Za-z]).*$", 3.7),
+           (r"^(?=.*[a-z])(?=.*[A-Z]).*$", 3.7)]
+# Placeholders, counting sequences, separators and paths of plain words. A capital followed by
+# a single small letter is rare in words joined by capitals and common in random letters.
 ALLOWED = (r"(?i)example|placeholder|changeme|your[_-]|dummy|sample|x{6,}|0123456789|123456789|abcdefgh"
-           r"|^[a-z/_=+-]*[0-9]{0,4}$")
+           r"|^(?!(?-i:.*[A-Z][a-z](?![a-z])))[a-z/_=+-]*[0-9]{0,4}$")
 
 
 def match_spans(text: Column, pattern: str, kind: int, min_value: int | None = None) -> Column:
