@@ -15,7 +15,6 @@ Every step uses up a length, so the plan has a few thousand entries at most.
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections import Counter
@@ -26,27 +25,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardlake.llm.encoding import ByteLevelEncoder
 from cardlake.llm.shared import read_table, written
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-# Splits text into the parts that byte-pair merges work within (the vocabulary's own rule).
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = "<|endoftext|>"
 # Pieces ranked together in one task.
 PIECES_PER_TASK = 100_000
 
 
-def load_encoder(folder: str):
-    """The byte-level vocabulary of 50,257 ids, from its rank file in ``folder``."""
-    import tiktoken
-
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks,
-                             special_tokens={END_OF_TEXT: len(ranks)})
-
-
 def token_pieces(documents: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str | None = None,
                  with_ids: bool = False) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: doc_id, piece, start, length, ids_crc32 (and ids).
@@ -60,11 +47,11 @@ def token_pieces(documents: DataFrame, capacity: int = CAPACITY, tokenizer_dir:
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + (", ids binary" if with_ids else "")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+        encoder = ByteLevelEncoder(tokenizer_dir or os.environ["TOKENIZER_DIR"])
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), END_OF_DOCUMENT)
+                ids = np.append(encoder.encode(text or "", special=True), END_OF_DOCUMENT)
                 ids = ids.astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
