@@ -9,6 +9,8 @@ customer and branch (so Parquet statistics skip row groups on SSN lookups).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,18 @@ def reload_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_clustered(tx: DataFrame, path: str, month_col: str = "month_key") -> None:
+def write_clustered(tx: DataFrame, path: str, month_col: str = "month_key",
+                    watch: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Write transactions partitioned by year-month and clustered by customer and branch.
 
     Rows are dealt out by ranges of month, customer and branch: a large month becomes
     several files, each with its own range of customers, so a lookup by customer skips
-    the others by their statistics. The id as the last key splits even one busy account.
+    the others by their statistics. The id as the last key splits even one busy account. ``watch`` may look at the rows as they are written.
     """
     laid = tx if month_col in tx.columns else tx.withColumn(month_col, F.substring("timeid", 1, 6))
     order = [month_col, "cust_ssn", "branch_code"]
-    (laid.repartitionByRange(*order, "transaction_id")
-     .sortWithinPartitions(*order)
-     .write.mode("overwrite").partitionBy(month_col).parquet(path))
+    ordered = laid.repartitionByRange(*order, "transaction_id").sortWithinPartitions(*order)
+    (watch(ordered) if watch else ordered).write.mode("overwrite").partitionBy(month_col).parquet(path)
 
 
 def read_transaction_table(spark, path: str) -> DataFrame:

@@ -3,48 +3,52 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cardlake.operators.joins import checked_broadcast
 from cardlake.plans.edits import FIELDS, apply_changes, change_state, merge_change_states, rejected_edits
-from cardlake.schemas import CARDHOLDER_EDITS
-from cardlake.sources import storage
+from cardlake.schemas import CARDHOLDER_EDITS, CUSTOMER
+from cardlake.sources.buckets import BucketedTable
+
+# Version of the table before any batch.
+NOT_EDITED = -1
 
 CHANGE = StructType([StructField("change_id", LongType()), StructField("v", StringType())])
-STATE = StructType([StructField("ssn", LongType())] + [StructField(f, CHANGE) for f in FIELDS])
+CHANGES = StructType([StructField(f, CHANGE) for f in FIELDS])
+EDITED = StructType(CUSTOMER.fields + [StructField("changes", CHANGES)])
 REJECTED = StructType([StructField("change_id", LongType()), StructField("ssn", LongType()),
                        StructField("field", StringType()), StructField("value", StringType())])
 
 
+def edited_table(spark: SparkSession, root: str) -> BucketedTable:
+    """The customers, each with the edits that gave it its present values."""
+    return BucketedTable(spark, root, EDITED, "ssn")
+
+
 def apply_edit_batch(spark: SparkSession, customers_path: str, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge one batch of edits: new change state, refused values, customer snapshot.
+    """Apply one batch of edits to the customer table, and write down the refused values.
 
-    The state (winning value and change_id per SSN and field) is the only thing
-    carried between batches; a later request always wins over an earlier one,
-    whatever order they arrive in, and a repeated edit changes nothing. Only the
-    SSNs the batch names are merged and re-applied; all other state and
-    customer rows are copied forward by a map-side anti join.
+    The first batch copies the customer table into buckets. From then on, only the buckets
+    that hold edited customers are read and rewritten. Each customer carries the winning
+    edit of every field, so a later request always wins over an earlier one, whatever order
+    they arrive in, and a repeated edit changes nothing.
     """
-    if batch_id in storage.committed_versions(spark, root):
+    table = edited_table(spark, root)
+    if batch_id in table.versions():
         return
-    customers = spark.read.parquet(customers_path)
-    done = [v for v in storage.committed_versions(spark, root) if v < batch_id]
-    if done:
-        previous = spark.read.schema(STATE).parquet(f"{root}/v={done[-1]}/state")
-        snapshot = spark.read.schema(customers.schema).parquet(f"{root}/v={done[-1]}/customer")
-    else:
-        previous, snapshot = spark.createDataFrame([], STATE), customers
-    keys = checked_broadcast(batch.select("ssn").distinct(), 5_000_000)
-    merged = merge_change_states(previous.join(keys, "ssn", "left_semi"), change_state(batch))
-    previous.join(keys, "ssn", "left_anti").unionByName(merged) \
-        .write.mode("overwrite").parquet(f"{root}/v={batch_id}/state")
-    rejected_edits(batch, customers).write.mode("overwrite").parquet(f"{root}/v={batch_id}/rejected")
-    changed = spark.read.schema(STATE).parquet(f"{root}/v={batch_id}/state").join(keys, "ssn", "left_semi")
-    updated = apply_changes(customers.join(keys, "ssn", "left_semi"), changed)
-    snapshot.join(keys, "ssn", "left_anti").unionByName(updated) \
-        .write.mode("overwrite").parquet(f"{root}/v={batch_id}/customer")
-    storage.commit(spark, root, batch_id)
+    if not table.versions():
+        unedited = spark.read.schema(CUSTOMER).parquet(customers_path).withColumn("changes", F.lit(None).cast(CHANGES))
+        table.replace(unedited, range(table.buckets), NOT_EDITED)
+    touched = table.touched(batch, "ssn")
+    rows = table.read(touched)
+    customers = rows.drop("changes")
+    earlier = rows.where(F.col("changes").isNotNull()).select("ssn", "changes.*")
+    merged = merge_change_states(earlier, change_state(batch))
+    rejected_edits(batch, customers).write.mode("overwrite").parquet(f"{root}/rejected/batch={batch_id}")
+    updated = (apply_changes(customers, merged)
+               .join(merged.select("ssn", F.struct(*FIELDS).alias("changes")), "ssn", "left"))
+    table.replace(updated, touched, batch_id)
 
 
 def stream_customer_edits(spark: SparkSession, customers_path: str, source_dir: str, root: str,
@@ -63,15 +67,12 @@ def stream_customer_edits(spark: SparkSession, customers_path: str, source_dir:
 
 
 def current_customers(spark: SparkSession, customers_path: str, root: str) -> DataFrame:
-    """The customer table after the last committed batch (the input when none)."""
-    done = storage.committed_versions(spark, root)
-    return spark.read.parquet(f"{root}/v={done[-1]}/customer" if done else customers_path)
+    """The customer table after the last applied batch (the input when none)."""
+    table = edited_table(spark, root)
+    return table.read().drop("changes") if table.versions() else spark.read.parquet(customers_path)
 
 
 def refused_so_far(spark: SparkSession, root: str) -> DataFrame:
-    """Every refused edit value of the committed batches, each once."""
-    done = storage.committed_versions(spark, root)
-    if not done:
-        return spark.createDataFrame([], REJECTED)
-    paths = [f"{root}/v={v}/rejected" for v in done]
-    return spark.read.schema(REJECTED).parquet(*paths).distinct()
+    """Every refused edit value of the applied batches, each once."""
+    paths = [f"{root}/rejected/batch={batch}" for batch in edited_table(spark, root).versions() if batch != NOT_EDITED]
+    return spark.read.schema(REJECTED).parquet(*paths).distinct() if paths else spark.createDataFrame([], REJECTED)
