@@ -53,6 +53,8 @@ LOOKUP_REQUESTS = _schema([
     ("last_name", S), ("transaction_type", S), ("state", S), ("start_date", S), ("end_date", S),
 ])
 
+NAME_SEARCHES = _schema([("search_id", L), ("last_name", S)])
+
 FEEDS = {
     "branch_feed": BRANCH_FEED,
     "cardholder_feed": CARDHOLDER_FEED,
@@ -61,6 +63,7 @@ FEEDS = {
     "lender_documents": LENDER_DOCUMENTS,
     "cardholder_edits": CARDHOLDER_EDITS,
     "lookup_requests": LOOKUP_REQUESTS,
+    "name_searches": NAME_SEARCHES,
 }
 
 BRANCH = _schema([
