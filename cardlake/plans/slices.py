@@ -44,10 +44,13 @@ class Committed(NamedTuple):
         return loaded | (F.col("run") == merged_by)
 
 
-def committed(spark: SparkSession, root: str) -> Committed:
+def committed(spark: SparkSession, root: str, before: str | None = None) -> Committed:
+    """The state of the table, or what it was before the run of that name."""
     state = Committed({}, {})
     for name in sorted(storage.list_names(spark, f"{root}/_committed")):
         run, kind, what = name.split(".")
+        if before is not None and run >= before:
+            break
         if kind == "slice":
             state.slices.setdefault(int(what), run)
         else:
@@ -113,6 +116,19 @@ def load_transaction_slice(spark: SparkSession, root: str, slice_raw: DataFrame,
     return transaction_table_view(spark, root)
 
 
+def slice_changes(spark: SparkSession, root: str, slice_id: int) -> tuple[DataFrame, DataFrame]:
+    """The feed rows that a loaded slice added to the table, and those that it took out since
+    their ids then conflicted. An id is taken out only once."""
+    run = committed(spark, root).slices[slice_id]
+    stored = stored_rows(spark, root)
+    mine = stored.where(F.col("run") == run)
+    set_aside = mine.where(F.col("part") == CONFLICTS).select("TRANSACTION_ID")
+    # Rows may have been merged into others' files since they came.
+    earlier = stored.where(committed(spark, root, before=run).live() & (F.col("part") != CONFLICTS))
+    return (mine.where(F.col("part") != CONFLICTS),
+            ids_between(earlier, set_aside).join(set_aside, "TRANSACTION_ID", "left_semi"))
+
+
 # -- merging small files ---------------------------------------------------------------------
 
 def _files(live: DataFrame) -> DataFrame:

@@ -46,10 +46,14 @@ class BucketedTable:
         """The buckets that the keys of ``rows`` fall into."""
         return sorted(row[0] for row in rows.select(self.bucket(key)).distinct().collect())
 
-    def read(self, buckets: Iterable[int] | None = None, until: int | None = None) -> DataFrame:
-        """The table, or only some of its buckets; with ``until``, as the change of that number left it."""
+    def read(self, buckets: Iterable[int] | None = None, until: int | None = None,
+             before: int | None = None) -> DataFrame:
+        """The table, or only some of its buckets; as the change numbered ``until`` left it or the
+        one numbered ``before`` found it."""
         latest: dict[int, str] = {}
         for run, version, bits in self.markers():
+            if version == before:
+                break
             latest |= {bucket: run for bucket in range(bits.bit_length()) if bits >> bucket & 1}
             if version == until:
                 break

@@ -9,9 +9,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 
 from cardlake.functions import text as T
 from cardlake.functions.money import cents
-from cardlake.plans.slices import (
-    CONFLICTS, committed, ids_between, load_transaction_slice, stored_rows, transaction_table_view,
-)
+from cardlake.plans.slices import load_transaction_slice, slice_changes, transaction_table_view
 from cardlake.plans.warehouse import sql_money, transaction_columns, with_clean_tables
 from cardlake.schemas import CARD_TXN_FEED
 from cardlake.sources import storage
@@ -61,19 +59,12 @@ def update_spend_by_type_month(spark: SparkSession, table_root: str, result_root
     """Fold one committed slice's changes into the per-(month, type) result.
 
     The change is +rows the slice added and -rows of earlier slices whose ids it set
-    aside. An id is set aside only once, so nothing is subtracted twice. The result is
+    aside. The result is
     small: each version is written whole from the previous one; decimal sums keep it exact.
     """
     if slice_id in storage.committed_versions(spark, result_root):
         return
-    slices = committed(spark, table_root).slices
-    stored = stored_rows(spark, table_root)
-    mine = stored.where(F.col("run") == slices[slice_id])
-    added = mine.where(F.col("part") != CONFLICTS)
-    set_aside = mine.where(F.col("part") == CONFLICTS).select("TRANSACTION_ID")
-    earlier = stored.where(F.col("run").isin(*slices.values()) & (F.col("run") < slices[slice_id])
-                           & (F.col("part") != CONFLICTS))
-    removed = ids_between(earlier, set_aside).join(set_aside, "TRANSACTION_ID", "left_semi")
+    added, removed = slice_changes(spark, table_root, slice_id)
     prior = [v for v in storage.committed_versions(spark, result_root) if v < slice_id]
     previous = (spark.read.schema(SPEND_RESULT).parquet(f"{result_root}/v={prior[-1]}") if prior
                 else spark.createDataFrame([], SPEND_RESULT))
