@@ -85,7 +85,8 @@ def fit_languages(labelled: DataFrame, per_language: int = 2_000, max_words: int
     """Fit on about ``per_language`` texts of each language (columns doc_id, text, lang).
 
     Keeps the ``max_words`` most frequent words and, for each length, the ``max_grams``
-    most frequent n-grams of every language. Rows without text or language are ignored.
+    most frequent n-grams of every language. A term that one language keeps is counted in
+    all of them. Rows without text or language are ignored.
     """
     rows = labelled.select("doc_id", "text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sample = bounded_sample(rows, "lang", "doc_id", per_language)
@@ -110,6 +111,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 2_000, max_words: int
     group = Window.partitionBy("lang", "size")
     top = (terms.withColumn("total", F.sum("n").over(group))
            .withColumn("rank", F.row_number().over(group.orderBy(F.col("n").desc(), "term")))
+           .withColumn("rank", F.min("rank").over(Window.partitionBy("size", "term")))
            .where(F.col("rank") <= F.when(F.col("size") == 0, max_words).otherwise(max_grams))
            .select("lang", "size", "term", "n", "total").toPandas())
     words.unpersist()

@@ -1,6 +1,10 @@
+import math
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
-from cardlake.llm.language import fit_languages, identify_languages, run_document_languages
+from cardlake.llm.language import fit_languages, grams, identify_languages, run_document_languages
 
 
 def test_held_out_accuracy(spark, small_corpus):
@@ -19,6 +23,23 @@ def test_unseen_words_fall_back_to_their_letters(spark):
     assert got == {1: ("de", True), 2: ("en", True), 3: ("und", False), 4: ("und", False)}
 
 
+def test_scores_equal_plain_counts_also_of_terms_that_another_language_keeps(spark):
+    texts = {"de": "was das da was das was ist", "en": "was it was it was it it the that the"}
+    rows = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(texts.items())],
+                                 "doc_id long, text string, lang string")
+    model = fit_languages(rows, max_words=1, max_grams=3)
+    assert model.languages == ["de", "en"]
+    assert set(model.tables[0]) == {"was", "it"}
+    for size in range(5):
+        counts = {lang: Counter(t for w in text.split() for t in (grams(w, size) if size else [w]))
+                  for lang, text in texts.items()}
+        kept = {t for c in counts.values() for t, _ in sorted(c.items(), key=lambda x: (-x[1], x[0]))[:3 if size else 1]}
+        assert set(model.tables[size]) == kept
+        for term in kept:
+            plain = [math.log((counts[lang][term] + 0.5) / (counts[lang].total() + 0.5 * len(kept))) for lang in texts]
+            assert model.tables[size][term].tolist() == pytest.approx(plain)
+
+
 def test_odd_rows_and_empty_tables(odd_rows, no_documents):
     model = fit_languages(odd_rows)
     found = identify_languages(odd_rows.withColumn("score", F.lit("mine")), model)
