@@ -7,16 +7,20 @@ are found by projected-gradient least squares on the domains' totals: each step
 the totals over all documents and moves every rate along its own gradient, never below
 the least rate allowed. Only one number per domain leaves the cluster in a step.
 
-Everything here is DataFrame operations.
+Everything here is DataFrame operations. Only the token counts of the few thousand most
+frequent words are looked up beforehand.
 """
 
 from __future__ import annotations
 
+import math
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.llm.encoding import ByteLevelEncoder
 from cardlake.llm.shared import ROW_KEY, SAMPLE_BUCKETS, bounded_sample, read_table, with_row_key, written
 
 # Shares of the tokens by language, the domains of the corpus.
@@ -29,36 +33,54 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
 
 
-def word_model(labelled: DataFrame, domains: list[str], max_words: int) -> DataFrame:
-    """word, weights: the log probability of the ``max_words`` most frequent words in each domain."""
+def word_model(labelled: DataFrame, domains: list[str], max_words: int,
+               tokenizer_dir: str | None = None) -> tuple[DataFrame, list[float]]:
+    """The ``max_words`` most frequent words (word, weights, tokens), and each domain's tokens per character of others.
+
+    ``weights`` are a word's log probabilities in the domains and ``tokens`` the number of
+    token ids that it takes behind a blank. Words beyond the table are taken to have as many
+    for their length as the domain's words in its less frequent half.
+    """
     words = labelled.select("domain", F.explode(words_of(F.col("text"))).alias("word"))
     counts = words.groupBy("word").agg(*[F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)])
     total = sum((F.col(f"n{i}") for i in range(len(domains))), F.lit(0))
-    top = written(counts.orderBy(total.desc(), "word").limit(max_words), "domain-words")
-    sums = top.agg(*[F.sum(f"n{i}") for i in range(len(domains))]).first()
-    return top.select("word", F.array(*[F.log((F.col(f"n{i}") + 0.5) / ((sums[i] or 0) + 0.5 * max_words))
-                                        for i in range(len(domains))]).alias("weights"))
+    top = counts.orderBy(total.desc(), "word").limit(max_words).collect()
+    sums = [sum(row[1 + i] for row in top) for i in range(len(domains))]
+    encoder = ByteLevelEncoder(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    rows = [(row.word, [math.log((row[1 + i] + 0.5) / (sums[i] + 0.5 * max_words)) for i in range(len(domains))],
+             len(encoder.encode(" " + row.word))) for row in top]
+    rates = []
+    for i in range(len(domains)):
+        rare = [(row[1 + i] * tokens, row[1 + i] * len(word)) for row, (word, _, tokens) in zip(top, rows)][len(rows) // 2:]
+        rates.append(sum(n for n, _ in rare) / (sum(n for _, n in rare) or 1))
+    return labelled.sparkSession.createDataFrame(rows, "word string, weights array<double>, tokens long"), rates
 
 
 def domain_posteriors(documents: DataFrame, labelled: DataFrame, per_domain: int = 2_000,
-                      max_words: int = 5_000) -> tuple[DataFrame, list[str]]:
+                      max_words: int = 5_000, tokenizer_dir: str | None = None) -> tuple[DataFrame, list[str]]:
     """(row key, tokens, posterior) per distinct row of ``documents``, and the domains' names in order.
 
     ``labelled`` has doc_id, text and domain; the model is fitted on about
     ``per_domain`` documents of each and knows ``max_words`` words, so it is small
-    enough for every task. Tokens are words here. Texts without a known word have an
-    even posterior. Without labelled documents there is one nameless domain.
+    enough for every task. Tokens are the sum over a text's words, estimated for those it
+    doesn't know, and one that ends the document. Texts without a known word have an even
+    posterior. Without labelled documents there is one nameless domain.
     """
     sample = bounded_sample(labelled, "domain", "doc_id", per_domain).persist()
     domains = sorted(r[0] for r in sample.select("domain").distinct().collect()) or [""]
-    model = F.broadcast(word_model(sample, domains, max_words))
+    model, rates = word_model(sample, domains, max_words, tokenizer_dir)
     words = documents.select(*ROW_KEY, F.explode_outer(words_of(F.col("text"))).alias("word"))
     scores = [F.coalesce(F.sum(F.col("weights")[i]), F.lit(0.0)).alias(f"s{i}") for i in range(len(domains))]
-    sums = words.join(model, "word", "left").groupBy(*ROW_KEY).agg(F.count("word").alias("tokens"), *scores)
+    sums = words.join(F.broadcast(model), "word", "left").groupBy(*ROW_KEY).agg(
+        F.coalesce(F.sum("tokens"), F.lit(0)).alias("known"),
+        F.coalesce(F.sum(F.when(F.col("tokens").isNull(), F.length("word"))), F.lit(0)).alias("others"), *scores)
     best = F.greatest(*[F.col(f"s{i}") for i in range(len(domains))]) if len(domains) > 1 else F.col("s0")
     odds = F.array(*[F.exp(F.col(f"s{i}") - best) for i in range(len(domains))])
     posterior = F.transform(odds, lambda o: o / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
-    result = written(sums.select(*ROW_KEY, "tokens", posterior.alias("posterior")), "posteriors")
+    members = sums.select(*ROW_KEY, "known", "others", posterior.alias("posterior"))
+    expected = sum((F.col("posterior")[i] * rate for i, rate in enumerate(rates)), F.lit(0.0))
+    tokens = (F.round(F.col("known") + F.col("others") * expected) + 1).cast("long")
+    result = written(members.select(*ROW_KEY, tokens.alias("tokens"), "posterior"), "posteriors")
     sample.unpersist()
     return result, domains
 
@@ -67,10 +89,11 @@ def fit_rates(members: DataFrame, shares: list[float], total: float | None = Non
               tolerance: float = TOLERANCE) -> DataFrame:
     """``members`` (tokens, posterior, copies) with the ``rate`` at which each document is used.
 
-    The rates minimise the squared distance between the domains' expected totals and
-    ``shares`` of ``total`` tokens, subject to rate >= ``least`` >= 0. Without
-    ``total`` it is the smallest one for which no domain has to shrink. Steps go on
-    until the totals are within ``tolerance`` of the target or come no closer.
+    The rates minimise the squared distances between the domains' expected totals and
+    ``shares`` of ``total`` tokens, each divided by the tokens that the domain has, subject to
+    rate >= ``least`` >= 0. Without ``total`` it is the smallest one for which no domain
+    has to shrink. Steps go on until the totals are within ``tolerance`` of the target or
+    a step shortens the distance by less than a hundredth.
     """
     n = len(shares)
     part = [F.col("posterior")[d] * F.col("tokens") for d in range(n)]
@@ -91,8 +114,8 @@ def fit_rates(members: DataFrame, shares: list[float], total: float | None = Non
     rate, current, error = F.lit(max(1.0, least)), mass, float("inf")
     while True:
         gaps = [c - s * total for c, s in zip(current, shares)]
-        now = max(map(abs, gaps)) / total
-        if now <= tolerance or now > 0.98 * error:
+        now = math.sqrt(sum(g * g / m for g, m in zip(gaps, mass) if m))
+        if max(map(abs, gaps)) <= tolerance * total or now > 0.99 * error:
             return members.withColumn("rate", rate)
         error = now
         steps.append([g / m if m else 0.0 for g, m in zip(gaps, mass)])

@@ -1,9 +1,13 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.llm.mixing import fit_rates, mix_documents, mixing_rates
+from cardlake.llm.mixing import (
+    TARGET_SHARES, domain_posteriors, fit_rates, language_labels, mix_documents, mixing_rates,
+)
+from cardlake.llm.packing import token_pieces
 from cardlake.llm.shared import with_row_key
 
 
@@ -26,6 +30,47 @@ def test_expected_totals_match_the_target(two_domains):
     assert share == pytest.approx([0.3, 0.7], abs=2e-3) and total == pytest.approx(9_000, rel=2e-3)
 
 
+def test_tokens_are_close_to_the_tokenizer_in_every_language(spark, small_corpus):
+    folder = small_corpus.replace("sf0.001", "sf0.01")
+    documents = spark.read.parquet(f"{folder}/documents.parquet").where("lang IS NOT NULL")
+    labelled = language_labels(documents, spark.read.parquet(f"{folder}/labels.parquet"))
+    pieces = token_pieces(documents).groupBy("doc_id").agg(F.sum("length").alias("n"))
+    found, _ = domain_posteriors(with_row_key(documents), labelled)
+    sums = (found.join(documents.select(F.col("doc_id").alias("_id"), "lang"), "_id")
+            .join(pieces.withColumnRenamed("doc_id", "_id"), "_id").groupBy("lang").agg(F.sum("tokens"), F.sum("n")).collect())
+    ratios = [r[1] / r[2] for r in sums]
+    assert len(ratios) == 4 and max(ratios) / min(ratios) < 1.05 and 0.9 < min(ratios)
+
+
+def test_packed_tokens_have_the_target_shares(spark, small_corpus):
+    folder = small_corpus.replace("sf0.001", "sf0.01")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    mixed = mix_documents(documents, language_labels(documents, spark.read.parquet(f"{folder}/labels.parquet")))
+    copies = mixed.groupBy("doc_id", "lang").count()
+    tokens = token_pieces(documents).groupBy("doc_id").agg(F.sum("length").alias("n"))
+    sums = {r[0]: r[1] for r in copies.join(tokens, "doc_id").groupBy("lang").agg(F.sum(F.col("n") * F.col("count"))).collect()}
+    for lang, share in TARGET_SHARES.items():
+        assert sums[lang] / sum(sums.values()) == pytest.approx(share, abs=0.02)
+
+
+def test_rates_against_very_many_plain_steps(spark):
+    """A target within reach is met. Steps towards one out of reach end when they gain little."""
+    rng = np.random.default_rng(4)
+    tokens, posterior = rng.integers(5, 50, 40), rng.dirichlet([0.5, 0.5, 0.5], 40)
+    members = spark.createDataFrame([(int(t), p.tolist()) for t, p in zip(tokens, posterior)],
+                                    "tokens long, posterior array<double>")
+    mass = tokens[:, None] * posterior
+    for shares, total, least in (([0.2, 0.3, 0.5], 900.0, 0.0), ([0.9, 0.05, 0.05], 1500.0, 0.5)):
+        target = np.array(shares) * total
+        rates = np.ones(40)
+        for _ in range(50_000):
+            rates = np.maximum(least, rates - mass @ ((mass.T @ rates - target) / mass.sum(0)) / tokens.max())
+        found = np.array([r.rate for r in fit_rates(members, shares, total, least).collect()])
+        assert found.min() >= least
+        distances = [np.sqrt(((mass.T @ r - target) ** 2 / mass.sum(0)).sum() / total) for r in (found, rates)]
+        assert distances[0] <= distances[1] * 1.5 + 0.002
+
+
 def test_soft_members_and_bounds(spark):
     rows = [(10, [0.9, 0.1], i) for i in range(50)] + [(10, [0.5, 0.5], i) for i in range(50)] + [(10, [0.0, 1.0], 0)] * 100
     members = spark.createDataFrame(rows, "tokens long, posterior array<double>, n int")
