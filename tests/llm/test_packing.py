@@ -64,3 +64,15 @@ def test_ids_can_be_kept_and_special_text_is_one_id(spark):
     rows = spark.createDataFrame([(1, "a<|endoftext|>b")], "doc_id long, text string")
     piece = pack_pieces(token_pieces(rows, with_ids=True)).first()
     assert np.frombuffer(piece.ids, "<u4").tolist() == [64, 50256, 65, 0]
+
+
+def test_very_long_runs_of_blanks_have_the_tokenizers_ids(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000, " \n\t\r" * 500_000 + "<|endoftext|>", " " * 100_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {}
+    for p in token_pieces(rows, with_ids=True).orderBy("doc_id", "piece").collect():
+        found[p.doc_id] = found.get(p.doc_id, b"") + p.ids
+    for i, text in enumerate(texts):
+        assert np.frombuffer(found[i], "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
