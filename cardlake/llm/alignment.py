@@ -18,7 +18,6 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
-from operator import add
 
 import numpy as np
 import pandas as pd
@@ -34,6 +33,9 @@ FIRST_PROBE = 4
 ROWS_PER_FRAME = 500
 # Token pairs of one group that are listed one by one; those of larger groups are counted by id.
 LISTED_LINKS = 256
+# What follows a token where groups are written out: another of its side, the other side, the next group.
+SEPARATORS = 3
+WITHIN, BETWEEN, AFTER = range(SEPARATORS)
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 # A link in one number: the first vocabulary's id in the upper half, the second's in the lower.
 ID_BITS = 32
@@ -43,32 +45,65 @@ ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_
 def aligned_stretches(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int]]:
     """Stretches (a from, a to, b from, b to) of token ends ``a`` and ``b``.
 
-    Both lists rise and end with the same number. A stretch of equal length on both
-    sides whose ends agree holds groups of one token each; any other is one group.
+    Both lists rise and end with the same number. A stretch whose first ends agree holds
+    groups of one token each; any other is one group.
     """
     i = j = 0
-    while i < len(a):
-        run, step = 0, FIRST_PROBE
-        while i + run < len(a) and a[i + run:i + run + step] == b[j + run:j + run + step]:
-            run += step
-            step *= 2
-        run = min(run, len(a) - i)
-        while step > 1:
-            step //= 2
-            if i + run < len(a) and a[i + run:i + run + step] == b[j + run:j + run + step]:
-                run = min(run + step, len(a) - i)
-        if run:
-            yield i, i + run, j, j + run
-            i, j = i + run, j + run
-        if i < len(a):
-            p, q = i, j
-            while a[p] != b[q]:
-                if a[p] < b[q]:
+    total = len(a)
+    while i < total:
+        p, q = i, j
+        if a[i] == b[j]:
+            step = FIRST_PROBE
+            while p < total and a[p:p + step] == b[q:q + step]:
+                p, q, step = p + step, q + step, 2 * step
+            while step > 1 and p < total:
+                step //= 2
+                if a[p:p + step] == b[q:q + step]:
+                    p, q = p + step, q + step
+            if p >= total:
+                p, q = total, len(b)
+        else:
+            end, other = a[p], b[q]
+            while end != other:
+                if end < other:
                     p += 1
+                    end = a[p]
                 else:
                     q += 1
-            yield i, p + 1, j, q + 1
-            i, j = p + 1, q + 1
+                    other = b[q]
+            p, q = p + 1, q + 1
+        yield i, p, j, q
+        i, j = p, q
+
+
+def group_stops(starts: np.ndarray, stops: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each group stops on one side, and its number of tokens there. A ``single`` stretch
+    has a group for every token."""
+    groups = np.where(single, stops - starts, 1)
+    ahead = np.arange(groups.sum()) - np.repeat(np.cumsum(groups) - groups, groups)
+    ends = np.repeat(np.where(single, starts + 1, stops), groups) + ahead
+    return ends, np.diff(ends, prepend=0)
+
+
+def count_links(a: np.ndarray, b: np.ndarray, a_stops: np.ndarray, a_sizes: np.ndarray, b_stops: np.ndarray,
+                b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of ids that share a group, once, and how many token pairs it stands for."""
+    listed = a_sizes * b_sizes <= LISTED_LINKS
+    # Every token of the first side meets each of its group's tokens on the second side.
+    partners = np.repeat(np.where(listed, b_sizes, 0), a_sizes)
+    ahead = np.arange(partners.sum()) - np.repeat(np.cumsum(partners) - partners, partners)
+    links = np.repeat(a, partners) << ID_BITS | b[np.repeat(np.repeat(b_stops - b_sizes, a_sizes), partners) + ahead]
+    links, times = np.unique(links, return_counts=True)
+    if listed.all():
+        return links, times
+    total = Counter(dict(zip(links.tolist(), times.tolist())))
+    for group in np.flatnonzero(~listed):
+        own = Counter(a[a_stops[group] - a_sizes[group]:a_stops[group]].tolist())
+        other = Counter(b[b_stops[group] - b_sizes[group]:b_stops[group]].tolist())
+        for x, n in own.items():
+            for y, m in other.items():
+                total[x << ID_BITS | y] += n * m
+    return np.array(list(total.keys())), np.array(list(total.values()))
 
 
 class TextAligner:
@@ -85,8 +120,7 @@ class TextAligner:
         self.second = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
         self.second_bytes = [self.piece_bytes(i) for i in range(self.second.get_piece_size())]
         self.second_lengths = np.array([len(token) for token in self.second_bytes])
-        self.names = [str(i) for i in range(max(len(ranks), len(self.second_bytes)))]
-        self.first_names = [name + "|" for name in self.names]
+        self.names = [f"{i}{separator}" for i in range(max(len(ranks), len(self.second_bytes))) for separator in ",|;"]
 
     def piece_bytes(self, i: int) -> bytes:
         piece = self.second.id_to_piece(i)
@@ -99,39 +133,21 @@ class TextAligner:
         b = self.second.encode(text) if text else []
         if not b or b"".join([self.second_bytes[i] for i in b]) != data:
             return 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        ids = self.first.encode(" " + text)
-        a = ids.tolist()
-        groups: list[str] = []
-        left: list[int] = []
-        right: list[int] = []
-        irregular: Counter = Counter()
-        a_ends, b_ends = np.cumsum(self.first_lengths[ids]).tolist(), np.cumsum(self.second_lengths[b]).tolist()
-        for i, p, j, q in aligned_stretches(a_ends, b_ends):
-            own, other = a[i:p], b[j:q]
-            if p - i == q - j and a_ends[i] == b_ends[j]:
-                groups += map(add, map(self.first_names.__getitem__, own), map(self.names.__getitem__, other))
-                left += own
-                right += other
-            else:
-                groups.append(",".join(map(self.names.__getitem__, own)) + "|"
-                              + ",".join(map(self.names.__getitem__, other)))
-                if len(own) * len(other) <= LISTED_LINKS:
-                    left += [x for x in own for _ in other]
-                    right += other * len(own)
-                else:
-                    others = Counter(other)
-                    for x, times in Counter(own).items():
-                        for y, more in others.items():
-                            irregular[x << ID_BITS | y] += times * more
-        links = np.array(left, dtype=np.int64) << ID_BITS | np.array(right, dtype=np.int64)
-        times = np.ones(len(links), dtype=np.int64)
-        if irregular:
-            links = np.append(links, np.fromiter(irregular.keys(), np.int64, len(irregular)))
-            times = np.append(times, np.fromiter(irregular.values(), np.int64, len(irregular)))
-        order = np.argsort(links, kind="stable")
-        links, times = links[order], times[order]
-        starts = np.flatnonzero(np.append(True, links[1:] != links[:-1]))
-        return len(a), len(b), len(groups), ";".join(groups), links[starts], np.add.reduceat(times, starts)
+        a, b = self.first.encode(" " + text).astype(np.int64), np.array(b)
+        a_ends, b_ends = np.cumsum(self.first_lengths[a]), np.cumsum(self.second_lengths[b])
+        stretches = np.array(list(aligned_stretches(a_ends.tolist(), b_ends.tolist())))
+        single = a_ends[stretches[:, 0]] == b_ends[stretches[:, 2]]
+        a_stops, a_sizes = group_stops(stretches[:, 0], stretches[:, 1], single)
+        b_stops, b_sizes = group_stops(stretches[:, 2], stretches[:, 3], single)
+        links, times = count_links(a, b, a_stops, a_sizes, b_stops, b_sizes)
+        # Tokens and their separators in the order in which they are written out.
+        written_out = np.empty(len(a) + len(b), dtype=np.int64)
+        written_out[np.arange(len(a)) + np.repeat(b_stops - b_sizes, a_sizes)] = a * SEPARATORS + WITHIN
+        written_out[np.arange(len(b)) + np.repeat(a_stops, b_sizes)] = b * SEPARATORS + WITHIN
+        written_out[a_stops + b_stops - b_sizes - 1] += BETWEEN - WITHIN
+        written_out[a_stops + b_stops - 1] += AFTER - WITHIN
+        groups = "".join(map(self.names.__getitem__, written_out.tolist()))[:-1]
+        return len(a), len(b), len(a_stops), groups, links, times
 
 
 def align_documents(documents: DataFrame, tokenizer_dir: str | None = None, with_groups: bool = False) -> DataFrame:

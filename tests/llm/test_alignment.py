@@ -25,7 +25,8 @@ def test_stretches_are_the_groups_between_common_ends(a, b, last):
     a, b = sorted(a | {last}), sorted(b | {last})
     found = []
     for i, p, j, q in aligned_stretches(a, b):
-        if p - i == q - j and a[i] == b[j]:
+        if a[i] == b[j]:
+            assert a[i:p] == b[j:q]
             found += [(i + k, i + k + 1, j + k, j + k + 1) for k in range(p - i)]
         else:
             found.append((i, p, j, q))
