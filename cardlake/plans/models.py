@@ -16,7 +16,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions import text as T
@@ -34,27 +34,31 @@ MISSING = "(missing)"
 
 # -- loan approval ----------------------------------------------------------------
 
+def feature_columns() -> list[Column]:
+    """An application's features as text, NULL being a value of its own."""
+    return [F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias(c) for c in LOAN_FEATURES]
+
+
 def loan_training_frame(loans: DataFrame) -> DataFrame:
     """One row per application: features as text (NULL its own value), label and split.
 
     An application's last id digit 0 or 1 puts it in the test split.
     """
     apps = loans.dropDuplicates(["application_id"])
-    feats = [F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias(c) for c in LOAN_FEATURES]
     return apps.select(
-        "application_id", *feats,
+        "application_id", *feature_columns(),
         (F.col("application_status") == "Y").cast("double").alias("label"),
         F.when(F.substring("application_id", -1, 1).isin("0", "1"), F.lit("test")).otherwise(F.lit("train"))
         .alias("split"))
 
 
 def loan_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep") for c in LOAN_FEATURES]
+    idx = StringIndexer(inputCols=LOAN_FEATURES, outputCols=[c + "_i" for c in LOAN_FEATURES], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[c + "_i" for c in LOAN_FEATURES],
                         outputCols=[c + "_v" for c in LOAN_FEATURES], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[c + "_v" for c in LOAN_FEATURES], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=idx + [enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def fit_loan_model(loans: DataFrame) -> PipelineModel:
