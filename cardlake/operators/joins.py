@@ -25,37 +25,12 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
-def skew_split_join(fact: DataFrame, dim: DataFrame, keys: list, how: str = "inner",
-                    hot_share: float = 0.001) -> DataFrame:
-    """Join a large ``fact`` table to ``dim`` (unique on ``keys``) without letting a
-    hot key overload one task.
-
-    Keys carrying more than ``hot_share`` of the fact rows are found with a
-    partial aggregation; there are fewer than ``1 / hot_share`` of them, so both
-    that key list and the matching dimension rows have a proven size bound and
-    are broadcast: hot fact rows join map-side, spread over however many tasks
-    hold them. Only the remaining rows take the shuffle join. ``how`` is one of
-    inner, left, left_semi or left_anti; the result equals ``fact.join(dim, keys, how)``.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type {how}")
-    counts = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = fact.select(F.count(F.lit(1))).scalar()
-    hot = F.broadcast(counts.where(F.col("_rows") > F.lit(hot_share) * total).select(*keys))
-    hot_dim = F.broadcast(dim.join(hot, keys, "left_semi"))
-    fact_hot = fact.join(hot, keys, "left_semi").join(hot_dim, keys, how)
-    fact_cold = fact.join(hot, keys, "left_anti").join(dim, keys, how)
-    return fact_hot.unionByName(fact_cold)
-
-
 def lookup_join(fact: DataFrame, dim: DataFrame, keys: list, how: str = "inner",
-                max_broadcast: int = DEFAULT_BROADCAST_ROWS, hot_share: float = 0.001) -> DataFrame:
-    """Join a fact table to a dimension unique on ``keys``.
+                max_broadcast: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a fact table to a dimension unique on ``keys``, computing the fact table once.
 
     The dimension is broadcast when its row count is checked to be at most
-    ``max_broadcast``: no shuffle of the fact table at all. Otherwise the join
-    is a :func:`skew_split_join`, so a hot key is still spread over many tasks.
+    ``max_broadcast``: no shuffle of the fact table at all. Otherwise both sides are shuffled,
+    and adaptive execution splits the partitions that a hot key, or NULL, makes too large.
     """
-    if fits(dim, max_broadcast):
-        return fact.join(F.broadcast(dim), keys, how)
-    return skew_split_join(fact, dim, keys, how, hot_share)
+    return fact.join(checked_broadcast(dim, max_broadcast), keys, how)

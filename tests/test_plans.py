@@ -76,13 +76,25 @@ def test_queries_over_the_loaded_warehouse_agree(spark, small_feeds, tmp_path):
     assert spark.read.parquet(out + "/quality_report").count() == 5
 
 
-def test_lookup_join_broadcasts_small_dimensions_and_splits_large_ones(spark):
+def test_lookup_join_broadcasts_small_dimensions_and_splits_hot_keys_of_large_ones(spark, tmp_path):
     from cardlake.operators.joins import lookup_join
-    fact = spark.createDataFrame([(i, i % 7) for i in range(500)], "id long, k long")
-    dim = spark.createDataFrame([(k, str(k)) for k in range(7)], "k long, v string")
-    small = lookup_join(fact, dim, ["k"], "left")
-    assert "BroadcastHashJoin" in executed_plan(small)
-    split = lookup_join(fact, dim, ["k"], "left", max_broadcast=0, hot_share=0.1)
-    plan = executed_plan(split)
-    assert "Union" in plan and "LeftSemi" in plan and "LeftAnti" in plan
-    assert split.count() == 500
+    spark.range(200_000).selectExpr("id", "IF(id % 4 = 0, id, IF(id % 4 = 1, NULL, 7)) AS k", "repeat('x', id % 7) AS t") \
+        .repartition(16).write.parquet(f"{tmp_path}/fact")
+    fact = spark.read.parquet(f"{tmp_path}/fact")
+    dim = spark.range(200_000).withColumnRenamed("id", "k").withColumn("v", F.lit(1))
+    small = lookup_join(fact, dim.limit(9), ["k"], "left")
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().toString()
+    limits = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k", "spark.sql.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {key: spark.conf.get(key) for key in limits}
+    try:
+        for key, value in limits.items():
+            spark.conf.set(key, value)
+        large = lookup_join(fact, dim, ["k"], "left", max_broadcast=0)
+        large.write.format("noop").mode("overwrite").save()
+        large.collect()
+        plan = large._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert "skew=true" in plan and plan.split("== Initial Plan ==")[0].count("FileScan parquet") == 1

@@ -108,15 +108,15 @@ def test_most_frequent_ties_go_to_the_smallest_value(spark):
     assert [tuple(r) for r in dashboard.most_frequent(df, "cust_state").collect()] == [("cust_state", "a", 2)]
 
 
-def test_split_joins_equal_plain_joins_with_a_hot_key(spark):
-    from cardlake.operators.joins import lookup_join, skew_split_join
+def test_lookup_joins_equal_plain_joins_with_a_hot_key(spark):
+    from cardlake.operators.joins import lookup_join
     fact = spark.createDataFrame([(i, 7 if i % 3 else i % 50, None if i % 97 == 0 else 1) for i in range(3000)],
                                  "id long, k long, flag int")
     dim = spark.createDataFrame([(k, f"v{k}") for k in range(0, 40)], "k long, v string")
     for how in ("inner", "left", "left_semi", "left_anti"):
         want = sorted(map(tuple, fact.join(dim, ["k"], how).collect()), key=str)
-        assert sorted(map(tuple, skew_split_join(fact, dim, ["k"], how, 0.05).collect()), key=str) == want
-        assert sorted(map(tuple, lookup_join(fact, dim, ["k"], how, max_broadcast=0).collect()), key=str) == want
+        for limit in (0, 1000):
+            assert sorted(map(tuple, lookup_join(fact, dim, ["k"], how, limit).collect()), key=str) == want
 
 
 def test_reference_check_without_broadcast(spark):
