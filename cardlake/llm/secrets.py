@@ -29,6 +29,9 @@ HEX = r"[0-9a-f]{24,}"
 KINDS = ["assign", "access", "hex", "entropy"]
 
 WINDOW = 20
+# Characters of a long string, and spans of a text, that are looked at together.
+PIECE = 180
+BLOCK = 128
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Character classes of a candidate, tried in order, with the entropy in bits from which
@@ -53,7 +56,6 @@ def match_spans(text: Column, pattern: str, kind: int, min_value: int | None = N
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if min_value else found
     rows = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"), value.alias("value"))
     no_spans = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
-    start = F.struct(F.lit(0).alias("at"), no_spans.alias("spans"))
 
     def step(state: Column, row: Column) -> Column:
         begin = state["at"] + F.length(row["gap"])
@@ -63,7 +65,16 @@ def match_spans(text: Column, pattern: str, kind: int, min_value: int | None = N
         return F.struct(end.alias("at"),
                         F.when(kept, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(rows, start, step, lambda s: s["spans"])).otherwise(no_spans)
+    def add_block(state: Column, block: Column) -> Column:
+        """Spans are gathered block by block: adding to one long list would copy it each time."""
+        start = F.struct(state["at"].alias("at"), no_spans.alias("spans"))
+        return bind(F.aggregate(block, start, step), lambda found: F.struct(
+            found["at"].alias("at"), F.concat(state["blocks"], F.array(found["spans"])).alias("blocks")))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(
+        "array<array<struct<start:int,kind:int,end:int,value:string>>>").alias("blocks"))
+    spans = F.aggregate(blocks_of(rows), nothing, add_block, lambda s: F.flatten(s["blocks"]))
+    return F.when(text.rlike(pattern), spans).otherwise(no_spans)
 
 
 def bind(value: Column, use) -> Column:
@@ -71,6 +82,13 @@ def bind(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def blocks_of(items: Column) -> Column:
+    """The array cut into arrays of ``BLOCK`` items; an empty one gives one empty block."""
+    return bind(items, lambda whole: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(BLOCK)),
+        lambda first: F.slice(whole, first, F.lit(BLOCK))))
+
+
 def highest_window_entropy(value: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits per character, of any ``window`` characters in a row.
 
@@ -102,12 +120,38 @@ def highest_window_entropy(value: Column, window: int = WINDOW) -> Column:
                        lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
 
 
+def overlapping_pieces(value: Column, window: int = WINDOW) -> Column:
+    """The string cut into short pieces, each with the start of the next, so that every window lies in one."""
+    cut = rf"(.{{1,{PIECE}}})(?=(.{{0,{window - 1}}}))"
+    return F.zip_with(F.regexp_extract_all(value, F.lit(cut), F.lit(1)),
+                      F.regexp_extract_all(value, F.lit(cut), F.lit(2)), lambda piece, rest: F.concat(piece, rest))
+
+
 def looks_random(value: Column) -> Column:
-    """Whether some window of the string reaches the entropy limit of the string's character class."""
+    """Whether some window of the string reaches the entropy limit of the string's character class.
+
+    Long strings are looked at piece by piece, up to the first that is random enough.
+    """
     limit = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         limit = F.when(value.rlike(pattern), F.lit(bits)).otherwise(limit)
-    return F.coalesce(~value.rlike(ALLOWED) & limit.isNotNull() & (highest_window_entropy(value) >= limit), F.lit(False))
+    return F.coalesce(~value.rlike(ALLOWED) & limit.isNotNull() & F.exists(
+        overlapping_pieces(value), lambda piece: highest_window_entropy(piece) >= limit), F.lit(False))
+
+
+def in_blocks(spans: Column) -> Column:
+    """Sorted spans as blocks of (start, end, spans), to look up neighbours without going through all."""
+    return F.transform(blocks_of(spans), lambda block: F.struct(
+        F.array_min(F.transform(block, lambda s: s["start"])).alias("start"),
+        F.array_max(F.transform(block, lambda s: s["end"])).alias("end"), block.alias("spans")))
+
+
+def overlaps(span: Column, blocks: Column) -> Column:
+    """Whether the span shares a character with any span of the blocks."""
+    def meets(other: Column) -> Column:
+        return (other["start"] < span["end"]) & (span["start"] < other["end"])
+
+    return F.coalesce(F.exists(blocks, lambda block: meets(block) & F.exists(block["spans"], meets)), F.lit(False))
 
 
 def find_secrets(texts: DataFrame, text: str = "text", column: str = "secrets") -> DataFrame:
@@ -119,9 +163,9 @@ def find_secrets(texts: DataFrame, text: str = "text", column: str = "secrets")
     whole = F.coalesce(F.col(text), F.lit(""))
     known = F.concat(match_spans(whole, ASSIGN, 0, ASSIGN_MIN_VALUE), match_spans(whole, ACCESS, 1),
                      match_spans(whole, HEX, 2))
-    rows = texts.withColumn("_known", known).withColumn("_long", match_spans(whole, CANDIDATE, 3))
-    free = F.filter("_long", lambda c: ~F.exists(
-        "_known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])) & looks_random(c["value"]))
+    rows = texts.withColumn("_known", F.array_sort(known)).withColumn("_long", match_spans(whole, CANDIDATE, 3))
+    free = bind(in_blocks(F.col("_known")), lambda blocks: F.filter(
+        "_long", lambda c: ~overlaps(c, blocks) & looks_random(c["value"])))
     return rows.withColumn(column, F.array_sort(F.concat("_known", free))).drop("_known", "_long")
 
 
