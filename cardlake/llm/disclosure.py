@@ -114,11 +114,12 @@ def entities_and_terms(text: str, spans: list[tuple[int, int, int]]) -> tuple[li
         beside = [*range(max(0, first - NEAR_WORDS), first), *range(last, min(len(words), last + NEAR_WORDS))]
         near.setdefault(name(f"{kind}:{value}"), set()).update(
             words[i][0] for i in beside if free[i] and starts[i] >= start - NEAR_CHARS and ends[i] <= end + NEAR_CHARS)
-    return [{"entity": e, "near": sorted(n)} for e, n in near.items()], list(terms.values())
+    beside = [{"entity": e, "near": [{"term": t, "context": terms[t]["context"]} for t in sorted(n)]} for e, n in near.items()]
+    return beside, list(terms.values())
 
 
 DETECTED = ("_id long, _text_hash long, doc_id long, personal array<struct<kind:int,start:int,end:int>>, "
-            "entities array<struct<entity:long,near:array<string>>>, "
+            "entities array<struct<entity:long,near:array<struct<term:string,context:long>>>>, "
             "terms array<struct<term:string,context:long,places:array<struct<start:int,end:int>>>>")
 
 
@@ -141,14 +142,18 @@ def entity_terms(detected: DataFrame, entities: DataFrame) -> DataFrame:
     For an entity of a single document only the terms near it are listed: no other term
     can reach two contexts with it.
     """
-    def listed(t: Column) -> Column:
-        return (F.col("with_entity") > 1) | F.array_contains("near_terms", t["term"])
-
-    held = (detected.select(*ROW_KEY, F.explode("entities").alias("e"), F.transform(
-                "terms", lambda t: F.struct(t["term"].alias("term"), t["context"].alias("context"))).alias("terms"))
-            .select(*ROW_KEY, "e.entity", F.col("e.near").alias("near_terms"), "terms").join(entities, "entity"))
-    return (held.select(*ROW_KEY, "entity", "with_entity", "near_terms", F.explode(F.filter("terms", listed)).alias("t"))
-            .select(*ROW_KEY, "entity", "with_entity", "t.*", F.array_contains("near_terms", F.col("t.term")).alias("near")))
+    held = (detected.select(*ROW_KEY, F.explode("entities").alias("e"))
+            .select(*ROW_KEY, "e.entity", "e.near").join(entities, "entity"))
+    beside = (held.where(F.col("with_entity") == 1)
+              .select(*ROW_KEY, "entity", "with_entity", F.inline("near")).withColumn("near", F.lit(True)))
+    # Joined apart, so that a page with thousands of addresses isn't copied for each of them.
+    # Repeated rows share a key and their terms: each must meet them once.
+    terms = detected.where(F.size("entities") > 0).select(*ROW_KEY, F.transform(
+        "terms", lambda t: F.struct(t["term"].alias("term"), t["context"].alias("context"))).alias("terms")).dropDuplicates(ROW_KEY)
+    throughout = (held.where(F.col("with_entity") > 1).join(terms, ROW_KEY)
+                  .select(*ROW_KEY, "entity", "with_entity", F.col("near.term").alias("near_terms"), F.inline("terms"))
+                  .withColumn("near", F.array_contains("near_terms", F.col("term"))).drop("near_terms"))
+    return beside.unionByName(throughout)
 
 
 def disclosing_terms(documents: DataFrame, detected: DataFrame, pairs: DataFrame, generalise: float,

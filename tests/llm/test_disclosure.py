@@ -3,6 +3,9 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from cardlake.llm import disclosure
 from cardlake.llm.disclosure import find_personal_data, personal_spans, sanitise
 from cardlake.llm.shared import with_row_key
 
@@ -118,3 +121,27 @@ def test_odd_rows_and_empty_tables(odd_rows, no_documents):
     assert [r.spans for r in found.collect()] == [[]] * odd_rows.count()
     assert {tuple(r) for r in sanitise(odd_rows).collect()} == {tuple(r) for r in odd_rows.collect()}
     assert find_personal_data(with_row_key(no_documents)).count() == 0
+
+
+def test_repeated_rows_meet_their_terms_once_each(spark):
+    """Addresses and names are made up."""
+    texts = ["anna writes to a@b.org on mondays", "berta writes to a@b.org too", "c@d.org alone"]
+    once = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+
+    def pairs(documents):
+        found = disclosure.detect(with_row_key(documents))
+        entities = found.select(F.explode("entities.entity").alias("entity")).groupBy("entity").agg(
+            F.lit(2).alias("with_entity"))
+        return sorted((r.term, r.near) for r in disclosure.entity_terms(found, entities).collect())
+
+    assert pairs(once.unionByName(once)) == sorted(2 * pairs(once))
+
+
+def test_pages_with_thousands_of_addresses_keep_the_terms_beside_each(spark):
+    """Addresses and names are made up."""
+    page = " ".join(f"name{i} user{i}@mail{i}.org likes it" for i in range(3000))
+    found = disclosure.detect(with_row_key(spark.createDataFrame([(1, page)], "doc_id long, text string")))
+    entities = found.select(F.explode("entities.entity").alias("entity"), F.lit(1).alias("with_entity"))
+    terms = disclosure.entity_terms(found, entities).groupBy("entity").agg(F.collect_set("term").alias("terms")).collect()
+    assert len(terms) == 3000
+    assert all(any(t.startswith("name") for t in r.terms) and len(r.terms) <= 2 * disclosure.NEAR_WORDS for r in terms)
