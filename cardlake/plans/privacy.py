@@ -1,4 +1,4 @@
-"""Answering data-access requests and publishing transactions without identities."""
+"""Publishing transactions without identities."""
 
 from __future__ import annotations
 
@@ -8,41 +8,11 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.operators.keys import CONFLICT, resolve_identical
-from cardlake.plans.warehouse import Warehouse, transaction_columns, with_clean_tables
+from cardlake.plans.warehouse import Warehouse
 
 HMAC_BLOCK = 64
 
 
-# -- data-access requests ------------------------------------------------------------
-
-def _records(df: DataFrame, source: str, key: str) -> DataFrame:
-    record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
-    return df.select(F.lit(source).alias("source"), F.col(key).alias("record_id"), record.alias("record"))
-
-
-def customer_data_access(ssn: int, cardholder_feed: DataFrame, card_txn_feed: DataFrame,
-                         edits: DataFrame) -> DataFrame:
-    """Every record held about one customer as (source, record_id, record as JSON).
-
-    The SSN filter reaches each scan, so only the customer's own rows are read whole.
-    Of all other transactions just the ids are read, as an id that also arrived for
-    somebody else is untrustworthy: this customer's version of it is then reported under
-    'quarantine', and the other person's version is not shown.
-    """
-    own = card_txn_feed.where(F.col("CUST_SSN") == F.lit(int(ssn))).distinct()
-    others = card_txn_feed.where(~F.col("CUST_SSN").eqNullSafe(F.lit(int(ssn)))).select("TRANSACTION_ID")
-    differing = resolve_identical(own, "TRANSACTION_ID").where(F.col(CONFLICT)).select("TRANSACTION_ID")
-    shared = others.join(own.select("TRANSACTION_ID"), "TRANSACTION_ID", "left_semi")
-    untrusted = differing.unionByName(shared).distinct()
-    trusted = own.join(untrusted, "TRANSACTION_ID", "left_anti").select(*transaction_columns())
-    quarantined = own.join(untrusted, "TRANSACTION_ID", "left_semi").select(*card_txn_feed.columns)
-    return (_records(cardholder_feed.where(F.col("SSN") == F.lit(int(ssn))).distinct(), "customer", "SSN")
-            .unionByName(_records(trusted, "transaction", "transaction_id"))
-            .unionByName(_records(quarantined, "quarantine", "TRANSACTION_ID"))
-            .unionByName(_records(edits.where(F.col("ssn") == F.lit(int(ssn))).distinct(), "edit", "change_id")))
-
-
 # -- pseudonymised transactions -------------------------------------------------------
 
 def keyed_token(c: Column, secret: str, purpose: str) -> Column:
@@ -77,23 +47,6 @@ def pseudonymised_transactions(tx: DataFrame, secret: str) -> DataFrame:
 
 # -- jobs over a folder of feeds --------------------------------------------------------
 
-def run_customer_data_access(spark: SparkSession, feed_dir: str, ssn: int = 111223333) -> DataFrame:
-    w = Warehouse(spark, feed_dir)
-    return customer_data_access(ssn, w.feed("cardholder_feed"), w.feed("card_txn_feed"), w.edits)
-
-
 def run_pseudonymised_transactions(spark: SparkSession, feed_dir: str, secret: str | None = None) -> DataFrame:
     """Without a secret, a fresh one is drawn and forgotten: two such publications can't be linked."""
     return pseudonymised_transactions(Warehouse(spark, feed_dir).transactions, secret or secrets.token_hex(32))
-
-
-# -- reference SQL (DuckDB) ---------------------------------------------------------------
-
-# Which records a data-access request returns; their JSON text is compared apart.
-CUSTOMER_RECORD_IDS_SQL = with_clean_tables("""
-SELECT 'customer' AS source, SSN AS record_id FROM (SELECT DISTINCT * FROM cardholder_feed) WHERE SSN = 111223333
-UNION ALL SELECT 'transaction', transaction_id FROM transactions WHERE cust_ssn = 111223333
-UNION ALL SELECT 'quarantine', TRANSACTION_ID FROM tx_versions
-WHERE CUST_SSN = 111223333 AND TRANSACTION_ID NOT IN (SELECT transaction_id FROM transactions)
-UNION ALL SELECT 'edit', change_id FROM (SELECT DISTINCT * FROM cardholder_edits) WHERE ssn = 111223333
-""")

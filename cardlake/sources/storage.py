@@ -39,3 +39,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
 
 def commit(spark: SparkSession, root: str, version: int) -> None:
     touch(spark, f"{root}/_committed/{version}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all it holds. Only for folders that the caller wrote in the same run."""
+    fs, p = _fs(spark, folder)
+    fs.delete(p, True)

@@ -1,10 +1,10 @@
 import hashlib
 import hmac
-import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardlake.plans import customer_records as R
 from cardlake.plans import edits as E
 from cardlake.plans import privacy as P
 from cardlake.plans import statements as S
@@ -15,7 +15,7 @@ QUERIES = [
     (S.run_card_statements, S.CARD_STATEMENTS_SQL),
     (S.run_contact_details_at_posting, S.CONTACT_DETAILS_AT_POSTING_SQL),
     (E.run_customer_edit_audit, E.CUSTOMER_EDIT_AUDIT_SQL),
-    (lambda spark, feeds: P.run_customer_data_access(spark, feeds).drop("record"), P.CUSTOMER_RECORD_IDS_SQL),
+    (lambda spark, feeds: R.run_customer_data_access(spark, feeds).drop("record"), R.CUSTOMER_RECORD_IDS_SQL),
 ]
 IDS = ["card_statements", "contact_details_at_posting", "customer_edit_audit", "customer_data_access"]
 
@@ -43,25 +43,9 @@ def test_posting_details_ignore_the_session_time_zone(spark, small_feeds):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_access_records_are_whole_and_only_the_customers_own(spark):
-    # Card transactions made up for the test: id 2 also arrived for another customer.
-    tx = spark.createDataFrame(
-        [(1, 2018, 8, 1, "c", 7, 1, None, 1.5), (1, 2018, 8, 1, "c", 7, 1, None, 1.5),
-         (2, 2018, 8, 1, "c", 7, 1, "Gas", 2.0), (2, 2018, 8, 1, "c", 8, 1, "Gas", 2.0),
-         (3, 2018, 8, 1, "c", 8, 1, "Gas", 2.0)],
-        "TRANSACTION_ID long, YEAR long, MONTH long, DAY long, CREDIT_CARD_NO string, CUST_SSN long, "
-        "BRANCH_CODE long, TRANSACTION_TYPE string, TRANSACTION_VALUE double")
-    people = spark.createDataFrame([(7, "A"), (8, "B")], "SSN long, FIRST_NAME string")
-    edits = spark.createDataFrame([(5, 7, None), (6, 8, "x")], "change_id long, ssn long, city string")
-    got = {(r.source, r.record_id): json.loads(r.record)
-           for r in P.customer_data_access(7, people, tx, edits).collect()}
-    assert got[("transaction", 1)] == {
-        "transaction_id": 1, "cust_cc_no": "c", "timeid": "20180801", "cust_ssn": 7, "branch_code": 1,
-        "transaction_type": None, "transaction_value": 1.5}
-    assert got[("quarantine", 2)]["CUST_SSN"] == 7
-    assert got[("edit", 5)] == {"change_id": 5, "ssn": 7, "city": None}
-    assert set(got) == {("customer", 7), ("transaction", 1), ("quarantine", 2), ("edit", 5)}
-    assert P.customer_data_access(9, people, tx, edits).count() == 0
+def test_an_empty_secret_is_refused(spark, small_feeds):
+    with pytest.raises(ValueError):
+        P.pseudonymised_transactions(Warehouse(spark, small_feeds).transactions, "")
 
 
 @pytest.mark.parametrize("secret", ["short", "long" * 40])
@@ -76,8 +60,3 @@ def test_tokens_are_keyed_hashes(spark, small_feeds, secret):
 
     assert rows and all(r.cust_token == token("customer", r.cust_ssn) for r in rows)
     assert all(r.card_token == token("card", r.cust_cc_no) for r in rows)
-
-
-def test_an_empty_secret_is_refused(spark, small_feeds):
-    with pytest.raises(ValueError):
-        P.pseudonymised_transactions(Warehouse(spark, small_feeds).transactions, "")
