@@ -108,8 +108,12 @@ def spend_segments(tx: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     Features: the share of each type in the customer's positive spend, and the
     log of total spend and of the transaction count, standardised. Output: the
     profile columns, ``segment`` and its distance-based rank is left to callers.
+
+    Clustering reads the profiles many times, so they are first written to the work folder.
     """
-    profile = customer_spend_profile(tx)
+    path = fresh_dir(tx.sparkSession, "spend-profiles")
+    customer_spend_profile(tx).write.parquet(path)
+    profile = tx.sparkSession.read.parquet(path)
     pos = [F.greatest(F.col(c), F.lit(0.0)) for c in SPEND_COLUMNS]
     total = sum(pos[1:], pos[0])
     shares = [F.when(total > 0, p / total).otherwise(F.lit(0.0)).alias("s_" + c) for p, c in zip(pos, SPEND_COLUMNS)]

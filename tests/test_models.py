@@ -50,3 +50,18 @@ def test_forecast_three_months_per_type(spark, feeds):
     assert len(got) == 21
     assert {r.month_key for r in got} == {"202001", "202002", "202003"}
     assert all(r.forecast_total is not None for r in got)
+
+
+def test_segments_read_the_transactions_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        read.add(1)
+        return value
+
+    tx = spark.range(400).selectExpr("id AS transaction_id", "id % 40 AS cust_ssn", "'Gas' AS transaction_type",
+                                     "cast(id AS double) AS transaction_value")
+    tx = tx.withColumn("transaction_value", counted.asNondeterministic()("transaction_value"))
+    assert M.spend_segments(tx).count() == 40
+    assert read.value == 400
