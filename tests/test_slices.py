@@ -71,3 +71,20 @@ def test_merging_files_keeps_rows_and_later_slices_know_them(spark, tmp_path, mo
     assert len(replaced) == 2 and all(folder.endswith("part=201808") for folder in replaced)
     again = L.load_transaction_slice(spark, root, feed(spark, (1, 8, 1.0), (2, 8, 2.0), (4, 8, 0.0), (6, 8, 6.0)), 2)
     assert [r.transaction_id for r in again.orderBy("transaction_id").collect()] == [1, 3, 5, 6]
+
+
+def test_conflicting_ids_are_left_out_without_shuffling_the_table(spark, tmp_path):
+    root = str(tmp_path)
+    L.load_transaction_slice(spark, root, feed(spark, (1, 8, 1.0), (2, 8, 2.0)), 0)
+    L.load_transaction_slice(spark, root, feed(spark, (2, 8, 9.0), (3, 8, 3.0)), 1)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # As with tables too large to be broadcast by their size.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        table = L.transaction_table_view(spark, root)
+        assert "hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString()
+        assert [r.transaction_id for r in table.orderBy("transaction_id").collect()] == [1, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    aside = L.stored_rows(spark, root).where(F.col("part") == L.CONFLICTS).drop("run", "part")
+    assert rows(aside) == [(2, *[None] * 8)]
