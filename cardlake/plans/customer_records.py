@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import checked_broadcast
-from cardlake.operators.keys import CONFLICT, trusted
+from cardlake.operators.keys import conflicts, distinct_versions, trusted
 from cardlake.plans.privacy import keyed_token
 from cardlake.plans.quality import union_all
-from cardlake.plans.warehouse import Warehouse, resolve_transactions, transaction_columns, with_clean_tables
+from cardlake.plans.warehouse import Warehouse, transaction_columns, with_clean_tables
 from cardlake.session import fresh_dir
 from cardlake.sources import storage
 from cardlake.sources.sinks import read_transaction_table, write_clustered
@@ -43,14 +43,13 @@ IDENTITIES = {
 }
 
 
-def records_of_feeds(cardholder_feed: DataFrame, card_txn_feed: DataFrame, edits: DataFrame) -> dict[str, DataFrame]:
-    """The tables of the store, from the feeds: repeated rows count once."""
-    resolved = resolve_transactions(card_txn_feed)
-    conflicting = resolved.where(F.col(CONFLICT)).select("TRANSACTION_ID")
+def records_of_feeds(cardholder_feed: DataFrame, transactions: DataFrame, edits: DataFrame) -> dict[str, DataFrame]:
+    """The tables of the store, from the feeds: repeated rows count once. ``transactions`` are the
+    ``distinct_versions`` of the transaction feed."""
     return {
         "customer": cardholder_feed.distinct(),
-        "transaction": trusted(resolved).select(*transaction_columns()),
-        "quarantine": card_txn_feed.join(conflicting, "TRANSACTION_ID", "left_semi").select(*card_txn_feed.columns).distinct(),
+        "transaction": trusted(transactions).select(*transaction_columns()),
+        "quarantine": conflicts(transactions),
         "edit": edits.distinct(),
     }
 
@@ -131,15 +130,21 @@ class RecordStore:
 
     def load(self, cardholder_feed: DataFrame, card_txn_feed: DataFrame, edits: DataFrame) -> None:
         """Replace the tables with what the feeds hold, without those erased before."""
-        self._replace(records_of_feeds(cardholder_feed, card_txn_feed, edits), self.erased())
+        # Written once, since several tables are made from it.
+        arriving = f"{self.root}/arriving-{uuid.uuid4().hex[:12]}"
+        try:
+            distinct_versions(card_txn_feed, "TRANSACTION_ID").write.parquet(arriving)
+            self._replace(records_of_feeds(cardholder_feed, self.spark.read.parquet(arriving), edits), self.erased())
+        finally:
+            storage.remove(self.spark, arriving)
 
     def erase(self, ssns: Iterable[int]) -> None:
         """Erase these customers. Unknown SSNs change nothing now, and are kept out of later loads."""
         asked = self.spark.createDataFrame([(int(ssn),) for ssn in ssns], "ssn long")
         people = asked.select(F.lit("person").alias("kind"), person_token(F.col("ssn"), self.secret).alias("token"))
-        self._replace({name: self.read(name) for name in IDENTITIES}, self.erased().unionByName(people))
+        self._replace({name: self.read(name) for name in IDENTITIES}, self.erased().unionByName(people), laid_out=True)
 
-    def _replace(self, tables: dict[str, DataFrame], erased: DataFrame) -> None:
+    def _replace(self, tables: dict[str, DataFrame], erased: DataFrame, laid_out: bool = False) -> None:
         before = self._versions()
         version = f"{int(before[-1].split('-')[0]) + 1 if before else 1:010d}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.root}/{version}"
@@ -150,7 +155,7 @@ class RecordStore:
         for name, rows in tables.items():
             kept = without_identities(rows, name, listed, self.secret)
             if name == "transaction":
-                write_clustered(kept, f"{folder}/{name}")
+                write_clustered(kept, f"{folder}/{name}", laid_out=laid_out)
             else:
                 kept.write.parquet(f"{folder}/{name}")
         storage.touch(self.spark, f"{self.root}/_committed/{version}")

@@ -26,16 +26,18 @@ def reload_table(df: DataFrame, path: str) -> None:
 
 
 def write_clustered(tx: DataFrame, path: str, month_col: str = "month_key",
-                    watch: Callable[[DataFrame], DataFrame] | None = None) -> None:
+                    watch: Callable[[DataFrame], DataFrame] | None = None, laid_out: bool = False) -> None:
     """Write transactions partitioned by year-month and clustered by customer and branch.
 
     Rows are dealt out by ranges of month, customer and branch: a large month becomes
     several files, each with its own range of customers, so a lookup by customer skips
     the others by their statistics. The id as the last key splits even one busy account. ``watch`` may look at the rows as they are written.
+    Rows read from a table of this layout (``laid_out``) already lie together and are not dealt out again.
     """
     laid = tx if month_col in tx.columns else tx.withColumn(month_col, F.substring("timeid", 1, 6))
     order = [month_col, "cust_ssn", "branch_code"]
-    ordered = laid.repartitionByRange(*order, "transaction_id").sortWithinPartitions(*order)
+    dealt = laid if laid_out else laid.repartitionByRange(*order, "transaction_id")
+    ordered = dealt.sortWithinPartitions(*order)
     (watch(ordered) if watch else ordered).write.mode("overwrite").partitionBy(month_col).parquet(path)
 
 

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cardlake.operators.keys import distinct_versions
 from cardlake.plans import customer_records as R
 from cardlake.schemas import CARD_TXN_FEED, CARDHOLDER_FEED
 from cardlake.session import fresh_dir
@@ -104,3 +105,14 @@ def test_access_records_are_whole_and_only_the_customers_own(spark):
     assert got[("edit", 5)] == {"change_id": 5, "ssn": 7, "city": None}
     assert set(got) == {("customer", 7), ("transaction", 1), ("quarantine", 2), ("edit", 5)}
     assert store.records_of(9).count() == 0
+
+
+def test_distinct_versions_keep_every_different_row_with_one_shuffle(spark):
+    # Deliveries made up for the test: key 1 repeats, key 2 conflicts, keys 3 and 4 hold NULLs.
+    df = spark.createDataFrame([(1, "a", 1), (1, "a", 1), (2, "a", 1), (2, None, 1), (2, "a", 1), (3, None, None),
+                                (4, None, 5), (4, "5", None)], "k long, a string, b long")
+    found = distinct_versions(df, "k")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        (1, "a", 1, False), (2, "a", 1, True), (2, None, 1, True), (3, None, None, False),
+        (4, "5", None, True), (4, None, 5, True)]
