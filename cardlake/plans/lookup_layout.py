@@ -111,7 +111,8 @@ def find_transactions(spark: SparkSession, path: str, cust_ssn: int | None = Non
 def files_per_lookup(table: DataFrame) -> DataFrame:
     """Per month: its rows and files, and how many files hold rows of one customer and of one
     branch, on average over the month's customers and branches."""
-    rows = table.select("month_key", "cust_ssn", "branch_code", F.col("_metadata.file_path").alias("path"))
+    # Paths are long, and every task holds one for each customer and file: their hashes tell files apart as well.
+    rows = table.select("month_key", "cust_ssn", "branch_code", F.xxhash64("_metadata.file_path").alias("path"))
     months = rows.groupBy("month_key").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("path").alias("n_files"))
     for column, name in (("cust_ssn", "customer_files"), ("branch_code", "branch_files")):
         files = (rows.where(F.col(column).isNotNull()).select("month_key", column, "path").distinct()

@@ -64,3 +64,20 @@ def test_report_keeps_its_promise(spark, odd_feeds, feeds):
 
 def test_boards_are_nearly_square():
     assert [L.board_sides(n) for n in (1, 2, 7, 12, 16, 64)] == [(1, 1), (1, 2), (1, 7), (3, 4), (4, 4), (8, 8)]
+
+
+def test_counting_files_shuffles_no_paths(spark, laid_out):
+    counted = L.files_per_lookup(L.read_lookup_table(spark, laid_out[1]))
+    exchanged = [attribute.dataType().typeName() for attribute in exchanged_attributes(counted, "path")]
+    assert exchanged and set(exchanged) == {"long"}
+
+
+def exchanged_attributes(df, name):
+    """The columns of that name that the joined tables and their groups carry."""
+    found, due = [], [df._jdf.queryExecution().optimizedPlan()]
+    while due:
+        plan = due.pop()
+        output, children = plan.output(), plan.children()
+        found += [output.apply(i) for i in range(output.size()) if output.apply(i).name() == name]
+        due += [children.apply(i) for i in range(children.size())]
+    return found
