@@ -35,3 +35,15 @@ def test_alerts_do_not_depend_on_batches_or_replays(spark, tmp_path):
             for _ in range(2 if size == 4 else 1):
                 L.alert_batch(spark, root, batch, n, 100)
         assert sorted(map(tuple, L.card_limit_alerts(spark, root).collect())) == want
+
+
+def test_running_totals_are_only_taken_for_cards_that_can_pass(spark, tmp_path):
+    # Card spending made up for the test: a passes 100 between a charge and its refund, b never.
+    root = str(tmp_path)
+    for n, batch in enumerate([[(1, "a", 60.0), (2, "b", 60.0)], [(3, "a", 50.0), (4, "a", -90.0), (5, "b", 40.0)]]):
+        L.alert_batch(spark, root, spark.createDataFrame(
+            [(i, 2018, 8, 1, card, 7, 1, "Gas", value) for i, card, value in batch], CARD_TXN_FEED), n, 100)
+    assert sorted(map(tuple, L.card_limit_alerts(spark, root).collect())) == [("a", "201808", 3, 110.0)]
+    spend = spark.read.schema(L.SPEND).parquet(f"{root}/spend").where("batch = 1")
+    assert {r.cust_cc_no: (r.before, r.spent, r.refunded) for r in spend.collect()} == {
+        "a": (60, -40, 90), "b": (60, 40, 0)}
