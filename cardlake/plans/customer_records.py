@@ -134,22 +134,30 @@ class RecordStore:
         arriving = f"{self.root}/arriving-{uuid.uuid4().hex[:12]}"
         try:
             distinct_versions(card_txn_feed, "TRANSACTION_ID").write.parquet(arriving)
-            self._replace(records_of_feeds(cardholder_feed, self.spark.read.parquet(arriving), edits), self.erased())
+            tables = records_of_feeds(cardholder_feed, self.spark.read.parquet(arriving), edits)
+            self._replace(tables, tables, self.erased())
         finally:
             storage.remove(self.spark, arriving)
 
     def erase(self, ssns: Iterable[int]) -> None:
         """Erase these customers. Unknown SSNs change nothing now, and are kept out of later loads."""
-        asked = self.spark.createDataFrame([(int(ssn),) for ssn in ssns], "ssn long")
-        people = asked.select(F.lit("person").alias("kind"), person_token(F.col("ssn"), self.secret).alias("token"))
-        self._replace({name: self.read(name) for name in IDENTITIES}, self.erased().unionByName(people), laid_out=True)
-
-    def _replace(self, tables: dict[str, DataFrame], erased: DataFrame, laid_out: bool = False) -> None:
+        asked = sorted({int(ssn) for ssn in ssns})
+        people = self.spark.createDataFrame([(ssn,) for ssn in asked], "ssn long").select(
+            F.lit("person").alias("kind"), person_token(F.col("ssn"), self.secret).alias("token"))
+        tables = {name: self.read(name) for name in IDENTITIES}
+        # No record names those erased before any more, so only these customers' own can tell of further
+        # cards. The files are sorted by customer, so most of what others hold is skipped.
+        theirs = {name: rows.where(F.col(IDENTITIES[name][0]).isin(asked)) for name, rows in tables.items()}
+        self._replace(tables, theirs, self.erased().unionByName(people), laid_out=True)
+
+    def _replace(self, tables: dict[str, DataFrame], card_records: dict[str, DataFrame], erased: DataFrame,
+                 laid_out: bool = False) -> None:
+        """Write ``tables`` anew without the people in ``erased`` and the cards that ``card_records`` give them."""
         before = self._versions()
         version = f"{int(before[-1].split('-')[0]) + 1 if before else 1:010d}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.root}/{version}"
         self._made.add(version)
-        cards = cards_of(tables, erased.where(F.col("kind") == "person").select("token"), self.secret)
+        cards = cards_of(card_records, erased.where(F.col("kind") == "person").select("token"), self.secret)
         erased.unionByName(cards.select(F.lit("card").alias("kind"), "token")).distinct().write.parquet(f"{folder}/erased")
         listed = self.spark.read.parquet(f"{folder}/erased")
         for name, rows in tables.items():

@@ -63,6 +63,28 @@ def test_every_record_goes_and_no_load_brings_it_back(spark, small):
     assert contents(store) == after
 
 
+def test_erasing_looks_for_cards_only_among_the_customers_own_records(spark, small, monkeypatch):
+    store = R.RecordStore(spark, fresh_dir(spark, "records"), "k")
+    store.load(*small)
+    store.erase([7])
+    seen, cards_of = [], R.cards_of
+
+    def watched(tables, *rest):
+        seen.append(tables)
+        return cards_of(tables, *rest)
+
+    monkeypatch.setattr(R, "cards_of", watched)
+    store.erase([8, 8, 999])
+    transactions = seen[0]["transaction"]
+    assert "In(cust_ssn, [8,999])" in transactions._jdf.queryExecution().executedPlan().toString()
+    # The card that customers 7 and 8 shared goes too, and nothing of customer 7 comes back.
+    assert store.read("transaction").where("cust_ssn IS NOT NULL OR cust_cc_no <> 'other'").count() == 0
+    assert store.erased().where("kind = 'person'").count() == 3
+    left = contents(store)
+    store.erase([])
+    assert contents(store) == left
+
+
 def test_no_older_files_stay_behind(spark, small):
     root = fresh_dir(spark, "records")
     first = R.RecordStore(spark, root, "k")
