compact_transaction_table: don't read the table again to count its files

Symptom: merging small files read all transaction ids once more afterwards, only to count rows and files, and the first slice of a new table was read twice.
Evidence: on 4.2 million transactions in four slices the job read 52.9 million rows; 4.2 million were the count after the merge, and 4.2 million the range of ids of the first slice, which has no earlier rows to be compared with.
Fix: take the number of merged files from the folders just written, and each month's rows from the count made before the merge, which changes none. Look for earlier rows only when a slice was loaded before.
Effect: at 1 GB of input CPU 1409 -> 743 s, shuffle 6.96 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 6.87 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4821 -> 3047 s, shuffle 41.93 -> 41.93 GB, spill 6.26 -> 6.41 GB, read 45.86 -> 41.04 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 764 -> 631 s, shuffle 6.88 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 6.76 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -103,7 +103,9 @@ def load_transaction_slice(spark: SparkSession, root: str, slice_raw: DataFrame,
     if slice_id in state.slices:
         return transaction_table_view(spark, root)
     arriving = slice_raw.select(*FEED_COLUMNS)
-    earlier = ids_between(stored_rows(spark, root).where(state.live()), arriving)
+    earlier = stored_rows(spark, root).where(state.live())
+    if state.slices:
+        earlier = ids_between(earlier, arriving)
     values = [c for c in FEED_COLUMNS if c != "TRANSACTION_ID"]
     version = row_version(values).alias("_version")
     # Earlier rows are only compared, so no more than the hash of their contents is shuffled.
@@ -165,6 +167,7 @@ def compact_transaction_table(spark: SparkSession, root: str) -> DataFrame:
     # One row per month, so these are few.
     before = _files(live).collect()
     pieces = {r.part: max(1, r.n_bytes // MERGED_FILE) for r in before if r.n_small > 1}
+    merged: dict[str, int] = {}
     if pieces:
         run = _new_run(state)
         table = _trusted_rows(live).unionByName(live.where(F.col("part") == CONFLICTS))
@@ -174,11 +177,13 @@ def compact_transaction_table(spark: SparkSession, root: str) -> DataFrame:
          .write.partitionBy("part").parquet(f"{root}/rows/run={run}"))
         for part in pieces:
             storage.touch(spark, f"{root}/_committed/{run}.merged.{part}")
-    after = _files(stored_rows(spark, root).where(committed(spark, root).live()))
-    counts = spark.createDataFrame([(r.part, r.n_files) for r in before], "part string, n_files_before long")
-    return (after.where(F.col("part") != CONFLICTS).join(F.broadcast(counts), "part")
-            .select(F.when(F.col("part") != UNDATED, F.col("part")).alias("month_key"), "n_rows", "n_files_before",
-                    F.col("n_files").alias("n_files_after")))
+            merged[part] = sum(name.startswith("part-") for name in storage.list_names(
+                spark, f"{root}/rows/run={run}/part={part}"))
+    # Merging changes no row, and each file that it writes holds some, so the table needn't be read again.
+    return spark.createDataFrame(
+        [(None if r.part == UNDATED else r.part, r.n_rows, r.n_files, merged.get(r.part, r.n_files))
+         for r in before if r.part != CONFLICTS],
+        "month_key string, n_rows long, n_files_before long, n_files_after long")
 
 
 def replaced_folders(spark: SparkSession, root: str) -> list[str]:

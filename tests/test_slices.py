@@ -73,6 +73,37 @@ def test_merging_files_keeps_rows_and_later_slices_know_them(spark, tmp_path, mo
     assert [r.transaction_id for r in again.orderBy("transaction_id").collect()] == [1, 3, 5, 6]
 
 
+def test_the_table_is_not_read_again_to_count_its_merged_files(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    for i, part in enumerate([feed(spark, *[(n, 8, 1.0) for n in range(9)], (9, 9, 1.0), (10, None, 1.0)),
+                              feed(spark, *[(n, 8, 1.0) for n in range(20, 30)], (9, 9, 2.0), (31, None, 1.0))]):
+        L.load_transaction_slice(spark, root, part, i)
+    # Several merged files for a month, as when it is large.
+    monkeypatch.setattr(L, "MERGED_FILE", 1000)
+    coalesced = "spark.sql.adaptive.coalescePartitions.enabled"
+    try:
+        spark.conf.set(coalesced, "false")
+        found = L.compact_transaction_table(spark, root)
+    finally:
+        spark.conf.set(coalesced, "true")
+    assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
+    live = L.stored_rows(spark, root).where(L.committed(spark, root).live() & (F.col("part") != L.CONFLICTS))
+    files = {r.part: r["count"] for r in
+             live.select("part", F.input_file_name()).distinct().groupBy("part").count().collect()}
+    assert files["201808"] > 1
+    # The only transaction of September conflicts, so the month has no row.
+    assert rows(found) == [("201808", 19, 2, files["201808"]), (None, 2, 2, files["none"])]
+
+
+def test_the_first_slice_is_read_only_to_load_it(spark, tmp_path, monkeypatch):
+    searched, ids_between = [], L.ids_between
+    monkeypatch.setattr(L, "ids_between", lambda *a: searched.append(1) or ids_between(*a))
+    L.load_transaction_slice(spark, str(tmp_path), feed(spark, (1, 8, 1.0)), 0)
+    assert not searched
+    assert rows(L.load_transaction_slice(spark, str(tmp_path), feed(spark, (1, 8, 2.0), (2, 8, 1.0)), 1))[0][0] == 2
+    assert searched
+
+
 def test_conflicting_ids_are_left_out_without_shuffling_the_table(spark, tmp_path):
     root = str(tmp_path)
     L.load_transaction_slice(spark, root, feed(spark, (1, 8, 1.0), (2, 8, 2.0)), 0)
